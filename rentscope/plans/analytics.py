@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import label_start_date, quarter_index
-from rentscope.plans.marts import housing_fact_frame, occupation_dim_frame, occupation_fact_frame
+from rentscope.plans.marts import (
+    HOUSING_FACT_SQL,
+    OCCUPATION_DIM_SQL,
+    OCCUPATION_FACT_SQL,
+    housing_fact_frame,
+    occupation_dim_frame,
+    occupation_fact_frame,
+)
 from rentscope.plans.staging import SERIES_KEYS, stage_occupations_frame, stage_rents_frame
 from rentscope.sources.raw import HousingSources, read_raw
 
@@ -288,3 +295,101 @@ def top_occupations(spark: SparkSession, data_dir: str, k: int = 5,
 def occupation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected growth of each occupation group per SA2 area from 2021 to 2036."""
     return occupation_growth_frame(occupation_groups(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) for the questions with exact answers.
+_DISTINCT_FACT = f"SELECT DISTINCT * FROM ({HOUSING_FACT_SQL})"
+
+RENT_VS_MARKET_SQL = f"""
+WITH overall AS (SELECT * FROM ({_DISTINCT_FACT}) WHERE dwelling_scope = 'All' AND median_rent IS NOT NULL),
+market AS (SELECT quarter, avg(median_rent) AS market_rent FROM overall GROUP BY quarter)
+SELECT DISTINCT o.suburb, o.quarter, o.median_rent, m.market_rent,
+       o.median_rent - m.market_rent AS difference, o.median_rent / m.market_rent AS ratio
+FROM overall o JOIN market m USING (quarter)
+"""
+
+RENTAL_DEMAND_SQL = f"""
+SELECT DISTINCT suburb, quarter, new_bonds, total_bonds,
+       CASE WHEN total_bonds <> 0 THEN new_bonds / total_bonds END AS demand_ratio
+FROM ({_DISTINCT_FACT}) WHERE dwelling_scope = 'All'
+"""
+
+DWELLING_MIX_SQL = f"""
+WITH per_type AS (
+    SELECT suburb, quarter, dwelling_type, sum(total_bonds)::BIGINT AS bonds
+    FROM ({_DISTINCT_FACT}) WHERE dwelling_scope = 'Detailed'
+    GROUP BY ALL HAVING sum(total_bonds) IS NOT NULL
+)
+SELECT suburb, quarter, dwelling_type, bonds,
+       CASE WHEN sum(bonds) OVER w <> 0 THEN bonds / sum(bonds) OVER w END AS share,
+       CAST(rank() OVER (PARTITION BY suburb, quarter ORDER BY bonds DESC) AS INTEGER) AS type_rank
+FROM per_type WINDOW w AS (PARTITION BY suburb, quarter)
+"""
+
+DEMAND_BY_DWELLING_TYPE_SQL = f"""
+SELECT quarter, dwelling_type, sum(new_bonds)::BIGINT AS new_bonds, sum(total_bonds)::BIGINT AS total_bonds,
+       CASE WHEN sum(total_bonds) <> 0 THEN sum(new_bonds) / sum(total_bonds) END AS demand_ratio
+FROM ({_DISTINCT_FACT}) WHERE dwelling_scope = 'Detailed' GROUP BY ALL
+"""
+
+RENT_TREND_SQL = f"""
+WITH rents AS (
+    SELECT suburb, dwelling_type, bedrooms, quarter, avg(DISTINCT median_rent) AS rent,
+           (CAST(left(quarter, 4) AS INTEGER) - 2021) * 4 + CAST(right(quarter, 1) AS INTEGER) - 1 AS t
+    FROM ({_DISTINCT_FACT}) GROUP BY ALL
+)
+SELECT a.suburb, a.dwelling_type, a.bedrooms, a.quarter,
+       make_date(CAST(left(a.quarter, 4) AS INTEGER), CAST(right(a.quarter, 1) AS INTEGER) * 3 - 2, 1) AS quarter_date,
+       a.rent, a.rent - p1.rent AS change_1q, a.rent - p4.rent AS change_4q,
+       CASE WHEN p1.rent <> 0 THEN (a.rent - p1.rent) / p1.rent END AS pct_change_1q,
+       CASE WHEN p4.rent <> 0 THEN (a.rent - p4.rent) / p4.rent END AS pct_change_4q
+FROM rents a
+LEFT JOIN rents p1 ON a.suburb IS NOT DISTINCT FROM p1.suburb AND a.dwelling_type IS NOT DISTINCT FROM p1.dwelling_type
+     AND a.bedrooms IS NOT DISTINCT FROM p1.bedrooms AND p1.t = a.t - 1
+LEFT JOIN rents p4 ON a.suburb IS NOT DISTINCT FROM p4.suburb AND a.dwelling_type IS NOT DISTINCT FROM p4.dwelling_type
+     AND a.bedrooms IS NOT DISTINCT FROM p4.bedrooms AND p4.t = a.t - 4
+"""
+
+MARKET_TREND_BY_TYPE_SQL = f"""
+WITH g AS (
+    SELECT quarter, dwelling_type, bedrooms, avg(median_rent) AS mean_rent,
+           count(DISTINCT CASE WHEN median_rent IS NOT NULL THEN suburb END) AS n_suburbs,
+           (CAST(left(quarter, 4) AS INTEGER) - 2021) * 4 + CAST(right(quarter, 1) AS INTEGER) - 1 AS t
+    FROM ({_DISTINCT_FACT}) WHERE dwelling_scope = 'Detailed' GROUP BY ALL
+)
+SELECT a.quarter, a.dwelling_type, a.bedrooms, a.mean_rent, a.n_suburbs, a.mean_rent - p.mean_rent AS yoy_change
+FROM g a LEFT JOIN g p ON a.dwelling_type IS NOT DISTINCT FROM p.dwelling_type
+     AND a.bedrooms IS NOT DISTINCT FROM p.bedrooms AND p.t = a.t - 4
+"""
+
+_OCCUPATION_GROUPS = f"""
+SELECT f.*, d.occupation_group_code, d.occupation_group
+FROM (SELECT DISTINCT * FROM ({OCCUPATION_FACT_SQL})) f
+JOIN (SELECT DISTINCT occupation_detail_code, occupation_group_code, occupation_group FROM ({OCCUPATION_DIM_SQL})) d
+  ON f.occupation_detail_code = d.occupation_detail_code
+"""
+
+TOP_OCCUPATIONS_SQL = f"""
+WITH g AS (
+    SELECT sa2_area, year, occupation_group_code, occupation_group, sum(projected_workers)::BIGINT AS workers
+    FROM ({_OCCUPATION_GROUPS}) GROUP BY ALL
+), r AS (
+    SELECT *, CASE WHEN sum(workers) OVER w <> 0 THEN workers / sum(workers) OVER w END AS share,
+           CAST(row_number() OVER (PARTITION BY sa2_area, year ORDER BY workers DESC NULLS LAST,
+                occupation_group_code ASC NULLS FIRST, occupation_group ASC NULLS FIRST) AS INTEGER) AS group_rank
+    FROM g WINDOW w AS (PARTITION BY sa2_area, year)
+)
+SELECT sa2_area, year, group_rank, occupation_group_code, occupation_group, workers, share
+FROM r WHERE group_rank <= 5
+"""
+
+OCCUPATION_GROWTH_SQL = f"""
+SELECT sa2_area, occupation_group_code, occupation_group,
+       sum(CASE WHEN year = 2021 THEN projected_workers END)::BIGINT AS workers_2021,
+       sum(CASE WHEN year = 2036 THEN projected_workers END)::BIGINT AS workers_2036,
+       (sum(CASE WHEN year = 2036 THEN projected_workers END) - sum(CASE WHEN year = 2021 THEN projected_workers END))::BIGINT AS change,
+       CASE WHEN sum(CASE WHEN year = 2021 THEN projected_workers END) <> 0 THEN
+         (sum(CASE WHEN year = 2036 THEN projected_workers END) - sum(CASE WHEN year = 2021 THEN projected_workers END))
+         / sum(CASE WHEN year = 2021 THEN projected_workers END) END AS pct_change
+FROM ({_OCCUPATION_GROUPS}) GROUP BY ALL
+"""

@@ -18,6 +18,11 @@ from rentscope.operators.joins import key_counts, null_safe_key_condition
 from rentscope.operators.reshape import repeat_rows, stack_periods
 from rentscope.plans.staging import (
     DEFAULT_RULES,
+    STAGE_ALL_BONDS_SQL,
+    STAGE_NEW_BONDS_SQL,
+    STAGE_OCCUPATIONS_SQL,
+    STAGE_RENTS_SQL,
+    STAGE_SUBURBS_SQL,
     HOUSING_KEYS,
     StagingRules,
     prepare_sheet,
@@ -182,3 +187,41 @@ def build_sa_geography_dim(spark: SparkSession, data_dir: str, store: TableStore
     staged = stage_occupations_frame(read_raw(spark, data_dir, "occupation_rows"))
     store.overwrite(sa_geography_dim_frame(staged), "dim_sa_geography")
     return store.read("dim_sa_geography")
+
+
+# Reference SQL (DuckDB, over the raw tables as views): the fact as long-format joins.
+HOUSING_FACT_SQL = f"""
+WITH stg_suburbs AS ({STAGE_SUBURBS_SQL}),
+stg_rents AS ({STAGE_RENTS_SQL}),
+stg_all_bonds AS ({STAGE_ALL_BONDS_SQL}),
+stg_new_bonds AS ({STAGE_NEW_BONDS_SQL})
+SELECT r.suburb, r.dwelling_type, r.bedrooms, r.dwelling_scope, r.quarter, r.quarter_date,
+       TRY_CAST(left(r.quarter, 4) AS BIGINT) AS year, r.median_rent, a.total_bonds, n.new_bonds
+FROM stg_rents r
+LEFT JOIN stg_all_bonds a
+  ON r.suburb = a.suburb AND r.dwelling_type = a.dwelling_type
+ AND r.bedrooms IS NOT DISTINCT FROM a.bedrooms AND r.quarter = a.quarter
+LEFT JOIN stg_new_bonds n
+  ON r.suburb = n.suburb AND r.dwelling_type = n.dwelling_type
+ AND r.bedrooms IS NOT DISTINCT FROM n.bedrooms AND r.quarter = n.quarter
+LEFT JOIN stg_suburbs s ON r.suburb = s.suburb
+WHERE r.quarter IS NOT NULL
+"""
+
+SUBURB_DIM_SQL = f"""
+WITH stg_suburbs AS ({STAGE_SUBURBS_SQL}),
+stg_rents AS ({STAGE_RENTS_SQL})
+SELECT r.suburb, s.longitude, s.latitude
+FROM (SELECT DISTINCT suburb FROM stg_rents) r LEFT JOIN stg_suburbs s ON r.suburb = s.suburb
+"""
+
+OCCUPATION_FACT_SQL = f"""
+SELECT sa2_area, occupation_detail_code, year, projected_workers FROM ({STAGE_OCCUPATIONS_SQL})
+"""
+
+OCCUPATION_DIM_SQL = f"""
+SELECT DISTINCT occupation_group_code, occupation_group, occupation_detail_code, occupation_detail
+FROM ({STAGE_OCCUPATIONS_SQL})
+"""
+
+SA_GEOGRAPHY_DIM_SQL = f"SELECT DISTINCT sa4_area, sa2_area FROM ({STAGE_OCCUPATIONS_SQL})"

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions import duckdb_sql
 from rentscope.functions import (
     apply_aliases,
     bedrooms,
@@ -156,3 +157,26 @@ def stage_new_bonds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_occupations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned occupation projections, one row per area, occupation and projection year."""
     return stage_occupations_frame(read_raw(spark, data_dir, "occupation_rows"))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) that tests compare the jobs with.
+STAGE_SUBURBS_SQL = duckdb_sql.stage_suburbs_sql()
+STAGE_RENTS_SQL = duckdb_sql.stage_sheet_sql("sub_rents", "median_rent", True)
+STAGE_ALL_BONDS_SQL = duckdb_sql.stage_sheet_sql("sub_all_bonds", "total_bonds", False)
+STAGE_NEW_BONDS_SQL = duckdb_sql.stage_sheet_sql("sub_new_bonds", "new_bonds", False)
+STAGE_OCCUPATIONS_SQL = f"""
+WITH labelled AS (
+    SELECT {duckdb_sql.title_case('trim(sa4_name)')} AS sa4_area,
+           {duckdb_sql.title_case("trim(regexp_replace(sa2_name, '\\s*\\(Qld\\)', '', 'g'))")} AS sa2_area,
+           trim(CAST(code_1 AS VARCHAR)) AS occupation_group_code,
+           {duckdb_sql.title_case('trim(name_1)')} AS occupation_group,
+           trim(CAST(code_2 AS VARCHAR)) AS occupation_detail_code,
+           {duckdb_sql.title_case('trim(name_2)')} AS occupation_detail,
+           {duckdb_sql.whole_number('sc2_2021')} AS w2021, {duckdb_sql.whole_number('sc2_2026')} AS w2026,
+           {duckdb_sql.whole_number('sc2_2031')} AS w2031, {duckdb_sql.whole_number('sc2_2036')} AS w2036
+    FROM occupation_rows
+)
+SELECT sa4_area, sa2_area, occupation_group_code, occupation_group, occupation_detail_code,
+       occupation_detail, CAST(substr(label, 2, 4) AS BIGINT) AS year, projected_workers
+FROM labelled UNPIVOT INCLUDE NULLS (projected_workers FOR label IN (w2021, w2026, w2031, w2036))
+"""
