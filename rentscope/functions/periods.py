@@ -59,3 +59,9 @@ def period_columns(columns: list[str], id_columns: tuple[str, ...] = ("suburb",
     """The wide table's period columns: every column except the id columns, in file order."""
     ids = {c.lower() for c in id_columns}
     return [c for c in columns if c.lower() not in ids]
+
+
+def quarter_labels(first_year: int = 2021, last_year: int = 2026, last_quarter: int = 1) -> list[str]:
+    """``YYYY-Qn`` labels in calendar order, from Q1 of ``first_year`` to ``last_quarter``."""
+    return [f"{y}-Q{q}" for y in range(first_year, last_year + 1) for q in range(1, 5)
+            if not (y == last_year and q > last_quarter)]
