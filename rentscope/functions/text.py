@@ -14,7 +14,9 @@ _WORD_BODY_CLASS = r"[^\s!-&(-/:-@\[-`{-~]"
 
 # Outer whitespace as Python's str.strip sees it: ASCII whitespace, the information separators,
 # NEL, and every Unicode space, line and paragraph separator.
-_OUTER_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -45,8 +47,8 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove all outer whitespace, Unicode spaces and tabs included."""
-    return F.regexp_replace(_col(c), f"^{_OUTER_SPACE}+|{_OUTER_SPACE}+$", "")
+    """Remove all outer whitespace, Unicode spaces and tabs included (no regex: ``btrim``)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def first_digit_run(c: Column | str) -> Column:
