@@ -25,6 +25,7 @@ from rentscope.plans.marts import (
 )
 from rentscope.plans.staging import SERIES_KEYS, stage_occupations_frame, stage_rents_frame
 from rentscope.sources.raw import HousingSources, read_raw
+from rentscope.storage import computed_once
 
 
 def distinct_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def mean_of_distinct(c: str):
 # --- rents -----------------------------------------------------------------------------------
 
 def rent_vs_market_frame(fact: DataFrame, suburbs: Sequence[str] | None = None) -> DataFrame:
-    overall = fact.where((F.col("dwelling_scope") == "All") & F.col("median_rent").isNotNull())
+    overall = computed_once(fact.where((F.col("dwelling_scope") == "All") & F.col("median_rent").isNotNull())
+                            .select("suburb", "quarter", "median_rent"))
     market = overall.groupBy("quarter").agg(F.avg("median_rent").alias("market_rent"))
     rows = overall.select("suburb", "quarter", "median_rent").distinct()
     if suburbs is not None:
@@ -100,10 +102,10 @@ def rental_demand_frame(fact: DataFrame, suburbs: Sequence[str] | None = None) -
 
 
 def affordability_ranking_frame(fact: DataFrame, quarter: str = "2026-Q1", top: int = 10) -> DataFrame:
-    rows = (fact.where((F.col("quarter") == quarter) & (F.col("dwelling_scope") == "All")
-                       & F.col("median_rent").isNotNull())
-            .select("suburb", "median_rent").distinct()
-            .groupBy("suburb").agg(F.avg("median_rent").alias("rent")))
+    rows = computed_once(
+        fact.where((F.col("quarter") == quarter) & (F.col("dwelling_scope") == "All") & F.col("median_rent").isNotNull())
+        .select("suburb", "median_rent").distinct()
+        .groupBy("suburb").agg(F.avg("median_rent").alias("rent")))
     # Top-k is the feature here: each list is a per-partition top-k merged on one task.
     cheapest = rows.orderBy(F.col("rent").asc(), F.col("suburb").asc()).limit(top)
     dearest = rows.orderBy(F.col("rent").desc(), F.col("suburb").asc()).limit(top)
@@ -119,6 +121,8 @@ def affordability_ranking_frame(fact: DataFrame, quarter: str = "2026-Q1", top:
 
 def suburb_comparison_frame(fact: DataFrame, suburbs: Sequence[str] | None = None) -> DataFrame:
     spark = fact.sparkSession
+    fact = computed_once(fact.select("quarter", "suburb", "dwelling_type", "bedrooms", "median_rent",
+                                     "total_bonds", "new_bonds"))
     if suburbs is not None:
         listed = spark.createDataFrame([(s, i) for i, s in enumerate(suburbs)], "suburb string, pos int")
     else:
@@ -143,6 +147,8 @@ def suburb_comparison_frame(fact: DataFrame, suburbs: Sequence[str] | None = Non
 
 
 def suburb_snapshot_frame(fact: DataFrame) -> DataFrame:
+    fact = computed_once(fact.select("suburb", "quarter", "dwelling_scope", "dwelling_type", "median_rent",
+                                     "total_bonds", "new_bonds"))
     overall = fact.where(F.col("dwelling_scope") == "All")
     latest = (overall.where(F.col("median_rent").isNotNull())
               .groupBy("suburb").agg(F.max("quarter").alias("quarter")))

@@ -89,3 +89,13 @@ class TableStore:
 
     def create_empty(self, schema: StructType, name: str) -> None:
         self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it in several branches.
+
+    The rows are written to the shared checkpoint folder (a reliable checkpoint, which survives
+    the loss of any executor) and every branch reads them back, instead of each branch
+    recomputing the whole lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
