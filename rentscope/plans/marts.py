@@ -36,15 +36,22 @@ FACT_COLUMNS = ["suburb", "dwelling_type", "bedrooms", "dwelling_scope", "quarte
                 "year", "median_rent", "total_bonds", "new_bonds"]
 
 
+def _collapse_copies(side: DataFrame, copies: str, distinct: bool) -> DataFrame:
+    """One row per distinct wide row before the join shuffle. Identical rows (raw repeats) are
+    pre-aggregated map-side into a weight, so a group of copies never fans out inside a join."""
+    values = [c for c in side.columns if c != copies]
+    if distinct:
+        return side.select(*values).distinct()
+    return side.groupBy(*values).agg(F.sum(copies).alias(copies))
+
+
 def _bond_side(wide: DataFrame, prefix: str, periods: list[str], distinct: bool) -> DataFrame:
     cols = [F.col("suburb").alias(f"{prefix}_suburb"),
             F.col("dwelling_type").alias(f"{prefix}_type"),
             F.col("bedrooms").alias(f"{prefix}_bedrooms")]
     cols += [F.col(p).alias(f"{prefix}_{i}") for i, p in enumerate(periods)]
-    if not distinct:
-        cols.append(F.col("_copies").alias(f"{prefix}_copies"))
-    side = wide.select(*cols)
-    return side.distinct() if distinct else side
+    cols.append(F.col("_copies").alias(f"{prefix}_copies"))
+    return _collapse_copies(wide.select(*cols), f"{prefix}_copies", distinct)
 
 
 def housing_fact_frame(sources: HousingSources, distinct: bool = False,
@@ -65,12 +72,9 @@ def housing_fact_frame(sources: HousingSources, distinct: bool = False,
     staged_list = stage_suburbs(sources.suburbs)
 
     rents = prepare_sheet(sources.rents, staged_list, rules)
-    rent_cols = [*HOUSING_KEYS, *[F.col(p).alias(f"r_{i}") for i, p in enumerate(periods)]]
-    if not distinct:
-        rent_cols.append(F.col("_copies").alias("r_copies"))
-    rents = rents.select(*rent_cols)
-    if distinct:
-        rents = rents.distinct()
+    rent_cols = [*HOUSING_KEYS, *[F.col(p).alias(f"r_{i}") for i, p in enumerate(periods)],
+                 F.col("_copies").alias("r_copies")]
+    rents = _collapse_copies(rents.select(*rent_cols), "r_copies", distinct)
 
     joined = rents
     for prefix, raw in (("a", sources.all_bonds), ("n", sources.new_bonds)):
