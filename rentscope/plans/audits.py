@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions import duckdb_sql
 from rentscope.functions import (
     bedrooms,
     dwelling_scope,
@@ -22,9 +23,13 @@ from rentscope.functions import (
 )
 from rentscope.operators.joins import key_counts, match_list
 from rentscope.operators.reshape import repeat_rows, unpivot_keep_nulls
-from rentscope.plans.marts import housing_fact_frame, suburb_dim_frame
+from rentscope.plans.marts import HOUSING_FACT_SQL, SUBURB_DIM_SQL, housing_fact_frame, suburb_dim_frame
 from rentscope.plans.staging import (
     DEFAULT_RULES,
+    STAGE_ALL_BONDS_SQL,
+    STAGE_NEW_BONDS_SQL,
+    STAGE_OCCUPATIONS_SQL,
+    STAGE_RENTS_SQL,
     HOUSING_KEYS,
     SERIES_KEYS,
     clean_sheet_suburb,
@@ -194,3 +199,83 @@ __all__ = [
     "duplicate_suburb_names", "dropped_rent_rows", "suburbs_without_coordinates", "lost_bond_rows",
     "revised_quarter_values", "duplicate_raw_rows", "occupation_code_conflicts",
 ]
+
+
+# Reference SQL (DuckDB, over the raw tables as views) that tests compare the audits with.
+_SHEET_UNION_SUBURBS = " UNION ALL ".join(f"SELECT suburb FROM {t}" for t in SHEET_TABLES)
+_SHEET_UNION_DWELLINGS = " UNION ALL ".join(f"SELECT dwelling FROM {t}" for t in SHEET_TABLES)
+
+CLEAN_SUBURB_NAMES_SQL = f"""
+SELECT raw_suburb, {duckdb_sql.postcode_passes('raw_suburb')} AS passes, {duckdb_sql.clean_suburb('raw_suburb')} AS cleaned
+FROM (SELECT DISTINCT suburb AS raw_suburb FROM ({_SHEET_UNION_SUBURBS}))
+"""
+
+PARSE_DWELLING_LABELS_SQL = f"""
+SELECT dwelling, {duckdb_sql.dwelling_type('dwelling')} AS dwelling_type, {duckdb_sql.bedrooms('dwelling')} AS bedrooms,
+       {duckdb_sql.dwelling_scope('dwelling')} AS dwelling_scope
+FROM (SELECT DISTINCT dwelling FROM ({_SHEET_UNION_DWELLINGS}))
+"""
+
+HOUSING_FACT_GRAIN_SQL = f"""
+SELECT suburb, dwelling_type, bedrooms, quarter, count(*) AS n_rows
+FROM ({HOUSING_FACT_SQL}) GROUP BY ALL HAVING count(*) > 1
+"""
+
+DUPLICATE_SUBURB_NAMES_SQL = f"""
+SELECT suburb, count(*) AS n_rows, count(DISTINCT {{'lon': longitude, 'lat': latitude}}) AS n_points
+FROM ({duckdb_sql.stage_suburbs_sql()}) WHERE suburb IS NOT NULL GROUP BY suburb HAVING count(*) > 1
+"""
+
+DROPPED_RENT_ROWS_SQL = f"""
+WITH sub AS ({duckdb_sql.stage_suburbs_sql()}),
+texts AS (SELECT suburb AS raw_suburb, count(*) AS n_rows FROM sub_rents GROUP BY suburb),
+flagged AS (
+    SELECT raw_suburb, n_rows, {duckdb_sql.postcode_passes('raw_suburb')} AS passes,
+           EXISTS (SELECT 1 FROM sub s WHERE lower(trim(s.suburb)) = lower(trim({duckdb_sql.clean_suburb('raw_suburb')}))) AS listed
+    FROM texts
+)
+SELECT raw_suburb, CASE WHEN NOT passes THEN 'postcode' ELSE 'unlisted' END AS reason, n_rows
+FROM flagged WHERE NOT passes OR NOT listed
+"""
+
+SUBURBS_WITHOUT_COORDINATES_SQL = f"""
+WITH sub AS ({duckdb_sql.stage_suburbs_sql()})
+SELECT DISTINCT d.suburb,
+       CASE WHEN EXISTS (SELECT 1 FROM sub s WHERE s.suburb = d.suburb) THEN 'null_point' ELSE 'no_exact_match' END AS reason
+FROM ({SUBURB_DIM_SQL}) d WHERE d.longitude IS NULL OR d.latitude IS NULL
+"""
+
+LOST_BOND_ROWS_SQL = f"""
+WITH r AS ({STAGE_RENTS_SQL})
+SELECT 'all_bonds' AS source, b.suburb, b.dwelling_type, b.bedrooms, b.quarter, b.total_bonds AS bonds
+FROM ({STAGE_ALL_BONDS_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.suburb = b.suburb AND r.dwelling_type = b.dwelling_type
+                  AND r.bedrooms IS NOT DISTINCT FROM b.bedrooms AND r.quarter = b.quarter)
+UNION ALL
+SELECT 'new_bonds', b.suburb, b.dwelling_type, b.bedrooms, b.quarter, b.new_bonds
+FROM ({STAGE_NEW_BONDS_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.suburb = b.suburb AND r.dwelling_type = b.dwelling_type
+                  AND r.bedrooms IS NOT DISTINCT FROM b.bedrooms AND r.quarter = b.quarter)
+"""
+
+REVISED_QUARTER_VALUES_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, suburb, dwelling, quarter, count(DISTINCT value) AS n_values,
+       min(value) AS min_value, max(value) AS max_value
+FROM (SELECT * FROM {t} UNPIVOT (value FOR quarter IN (COLUMNS(* EXCLUDE (suburb, dwelling)))))
+GROUP BY ALL HAVING count(DISTINCT value) > 1
+""" for t in SHEET_TABLES)
+
+DUPLICATE_RAW_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, *, count(*) AS copies FROM {t} GROUP BY ALL HAVING count(*) > 1" for t in SHEET_TABLES)
+
+OCCUPATION_CODE_CONFLICTS_SQL = f"""
+WITH s AS ({STAGE_OCCUPATIONS_SQL}),
+pairs AS (
+    SELECT 'detail_code' AS kind, occupation_detail_code AS key_value, occupation_detail AS value FROM s
+    UNION ALL SELECT 'group_code', occupation_group_code, occupation_group FROM s
+    UNION ALL SELECT 'sa2_area', sa2_area, sa4_area FROM s
+)
+SELECT kind, key_value, count(DISTINCT value) AS n_values, list_sort(list(DISTINCT value)) AS names_list
+FROM pairs WHERE key_value IS NOT NULL AND value IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT value) > 1
+"""
