@@ -399,3 +399,45 @@ SELECT sa2_area, occupation_group_code, occupation_group,
          / sum(CASE WHEN year = 2021 THEN projected_workers END) END AS pct_change
 FROM ({_OCCUPATION_GROUPS}) GROUP BY ALL
 """
+
+AFFORDABILITY_RANKING_SQL = f"""
+WITH r AS (
+    SELECT suburb, avg(DISTINCT median_rent) AS rent FROM ({_DISTINCT_FACT})
+    WHERE quarter = '2026-Q1' AND dwelling_scope = 'All' AND median_rent IS NOT NULL GROUP BY suburb
+)
+SELECT * FROM (SELECT 'cheapest' AS direction, CAST(row_number() OVER (ORDER BY rent, suburb) AS INTEGER) AS rank,
+                      suburb, rent FROM r) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (SELECT 'dearest' AS direction, CAST(row_number() OVER (ORDER BY rent DESC, suburb) AS INTEGER) AS rank,
+                      suburb, rent FROM r) WHERE rank <= 10
+"""
+
+SUBURB_SNAPSHOT_SQL = f"""
+WITH f AS ({_DISTINCT_FACT}),
+latest AS (SELECT suburb, max(quarter) AS quarter FROM f WHERE dwelling_scope = 'All' AND median_rent IS NOT NULL
+           GROUP BY suburb)
+SELECT l.suburb, l.quarter,
+       (SELECT avg(DISTINCT median_rent) FROM f WHERE f.suburb = l.suburb AND f.quarter = l.quarter
+                                                AND f.dwelling_scope = 'All') AS rent,
+       (SELECT sum(total_bonds)::BIGINT FROM f WHERE f.suburb = l.suburb AND f.quarter = l.quarter
+                                               AND f.dwelling_scope = 'All') AS total_bonds,
+       (SELECT sum(new_bonds)::BIGINT FROM f WHERE f.suburb = l.suburb AND f.quarter = l.quarter
+                                             AND f.dwelling_scope = 'All') AS new_bonds,
+       (SELECT count(DISTINCT dwelling_type) FROM f WHERE f.suburb = l.suburb AND f.quarter = l.quarter
+              AND f.dwelling_scope = 'Detailed' AND f.total_bonds > 0) AS n_types
+FROM latest l
+"""
+
+SUBURB_COMPARISON_SQL = f"""
+WITH f AS ({_DISTINCT_FACT}),
+listed AS (SELECT 'Kelvale City' AS suburb, 0 AS pos
+           UNION ALL SELECT min(suburb), 1 FROM f WHERE suburb <> 'Kelvale City' HAVING min(suburb) IS NOT NULL),
+g AS (
+    SELECT f.quarter, f.suburb, f.dwelling_type, f.bedrooms, l.pos, avg(DISTINCT f.median_rent) AS rent,
+           sum(f.total_bonds)::BIGINT AS total_bonds, sum(f.new_bonds)::BIGINT AS new_bonds
+    FROM f JOIN listed l ON f.suburb = l.suburb GROUP BY ALL
+)
+SELECT a.quarter, a.suburb, a.dwelling_type, a.bedrooms, a.rent, a.total_bonds, a.new_bonds, a.rent - b.rent AS rent_gap
+FROM g a LEFT JOIN g b ON b.pos = 0 AND a.quarter = b.quarter
+     AND a.dwelling_type IS NOT DISTINCT FROM b.dwelling_type AND a.bedrooms IS NOT DISTINCT FROM b.bedrooms
+"""
