@@ -6,6 +6,8 @@ an SQL expression over the given SQL operand.
 
 from __future__ import annotations
 
+from rentscope.functions.text import WHITESPACE_CHARS
+
 _BREAK = r"[\s!-&(-/:-@\[-`{-~]"
 _BODY = r"[^\s!-&(-/:-@\[-`{-~]"
 
@@ -90,3 +92,21 @@ SELECT suburb, {dwelling_type('dwelling')} AS dwelling_type, {bedrooms('dwelling
        {measure}
 FROM unpivoted
 """
+
+
+def strip_whitespace(x: str) -> str:
+    return f"trim({x}, {_sql_string(WHITESPACE_CHARS)})"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def scrub_cell(x: str) -> str:
+    s = strip_whitespace(f"replace(replace({x}, '$', ''), ',', '')")
+    return f"CASE WHEN {s} NOT IN ('', '-') THEN {s} END"
+
+
+def whole_number_half_even(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN TRY_CAST(round_even(TRY_CAST({x} AS DECIMAL(38,18)), 0) AS BIGINT) END")
