@@ -279,3 +279,10 @@ SELECT kind, key_value, count(DISTINCT value) AS n_values, list_sort(list(DISTIN
 FROM pairs WHERE key_value IS NOT NULL AND value IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT value) > 1
 """
+
+QUARTER_CALENDAR_SQL = f"""
+SELECT upper(column_name) AS period, {duckdb_sql.quarter_label('upper(column_name)')} AS quarter,
+       {duckdb_sql.quarter_date('upper(column_name)')} AS quarter_date,
+       TRY_CAST(left({duckdb_sql.quarter_label('upper(column_name)')}, 4) AS BIGINT) AS year
+FROM (DESCRIBE sub_rents) WHERE lower(column_name) NOT IN ('suburb', 'dwelling')
+"""
