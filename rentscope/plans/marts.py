@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions import label_year, period_columns, quarter_label, quarter_start_date
-from rentscope.operators.joins import key_counts, null_safe_key_condition
+from rentscope.operators.joins import null_safe_key_condition
 from rentscope.operators.reshape import repeat_rows, stack_periods
 from rentscope.plans.staging import (
     DEFAULT_RULES,
@@ -72,8 +72,10 @@ def housing_fact_frame(sources: HousingSources, distinct: bool = False,
     staged_list = stage_suburbs(sources.suburbs)
 
     rents = prepare_sheet(sources.rents, staged_list, rules)
+    # A suburb listed more than once under its exact spelling repeats its fact rows; that count
+    # travels with the rent row from the list match, so no further join is needed for it.
     rent_cols = [*HOUSING_KEYS, *[F.col(p).alias(f"r_{i}") for i, p in enumerate(periods)],
-                 F.col("_copies").alias("r_copies")]
+                 (F.col("_copies") * F.greatest(F.col("_exact_copies"), F.lit(1))).alias("r_copies")]
     rents = _collapse_copies(rents.select(*rent_cols), "r_copies", distinct)
 
     joined = rents
@@ -88,14 +90,8 @@ def housing_fact_frame(sources: HousingSources, distinct: bool = False,
 
     ids = list(HOUSING_KEYS)
     if not distinct:
-        # A suburb listed more than once under its exact name repeats its fact rows.
-        exact = key_counts(staged_list, F.col("suburb"), "_exact_suburb", "_exact_copies")
-        joined = joined.join(exact, F.col("suburb") == F.col("_exact_suburb"), "left").drop("_exact_suburb")
         joined = joined.withColumn(
-            "_copies",
-            F.col("r_copies") * F.coalesce("a_copies", F.lit(1)) * F.coalesce("n_copies", F.lit(1))
-            * F.coalesce("_exact_copies", F.lit(1)),
-        )
+            "_copies", F.col("r_copies") * F.coalesce("a_copies", F.lit(1)) * F.coalesce("n_copies", F.lit(1)))
         ids.append("_copies")
 
     measures = {

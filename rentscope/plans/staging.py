@@ -32,7 +32,6 @@ from rentscope.functions import (
     trim_spaces,
     whole_number,
 )
-from rentscope.operators.joins import match_list
 from rentscope.operators.reshape import repeat_rows, unpivot_keep_nulls
 from rentscope.sources.raw import HousingSources, read_raw
 
@@ -79,7 +78,8 @@ def prepare_sheet(raw: DataFrame, staged_suburbs: DataFrame,
     periods = period_columns(raw.columns)
     kept = raw.where(postcode_in_range("suburb", rules.postcode_low, rules.postcode_high))
     cleaned = kept.withColumn("suburb", clean_sheet_suburb("suburb", rules))
-    listed = match_list(cleaned, match_key("suburb"), staged_suburbs, match_key("suburb"))
+    listed = cleaned.join(list_counts(staged_suburbs), match_key("suburb") == F.col("_list_key"))
+    exact = F.coalesce(F.element_at(F.map_from_entries("_spellings"), F.col("suburb")), F.lit(0))
     return listed.select(
         "suburb",
         dwelling_type("dwelling").alias("dwelling_type"),
@@ -87,15 +87,28 @@ def prepare_sheet(raw: DataFrame, staged_suburbs: DataFrame,
         dwelling_scope("dwelling").alias("dwelling_scope"),
         *periods,
         "_copies",
+        exact.alias("_exact_copies"),
     )
 
 
+def list_counts(staged_suburbs: DataFrame) -> DataFrame:
+    """The suburb list aggregated to one row per match key (case and outer spaces ignored):
+    ``_copies``, the number of list rows with that key, and ``_spellings``, each exact spelling
+    under the key with its number of rows (a handful of variants of one name)."""
+    named = staged_suburbs.where(F.col("suburb").isNotNull())
+    per_spelling = named.groupBy(match_key("suburb").alias("_list_key"), F.col("suburb").alias("_spelling")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_spelling.groupBy("_list_key").agg(
+        F.sum("_n").alias("_copies"),
+        F.collect_list(F.struct("_spelling", "_n")).alias("_spellings"))
+
+
 def stage_sheet(raw: DataFrame, staged_suburbs: DataFrame, measure: str,
                 with_quarter_date: bool, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
     """Long series of one sheet: one row per kept raw row, list match and period, NULLs kept."""
     wide = prepare_sheet(raw, staged_suburbs, rules)
     periods = period_columns(raw.columns)
-    long = unpivot_keep_nulls(wide, HOUSING_KEYS + ["_copies"], periods, "period", measure)
+    long = unpivot_keep_nulls(wide.drop("_exact_copies"), HOUSING_KEYS + ["_copies"], periods, "period", measure)
     cols = HOUSING_KEYS + [quarter_label("period").alias("quarter")]
     if with_quarter_date:
         cols.append(quarter_start_date("period").alias("quarter_date"))
