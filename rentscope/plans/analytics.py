@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions import label_start_date, quarter_index
 from rentscope.plans.marts import (
+    FACT_COLUMNS,
     HOUSING_FACT_SQL,
     OCCUPATION_DIM_SQL,
     OCCUPATION_FACT_SQL,
@@ -28,7 +29,11 @@ from rentscope.sources.raw import HousingSources, read_raw
 from rentscope.storage import computed_once
 
 
-def distinct_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_fact(spark: SparkSession, data_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Distinct housing fact rows: from a stored fact when one is given (build once, answer
+    many questions), else built from the raw tables without expanding row copies."""
+    if fact is not None:
+        return fact.select(*FACT_COLUMNS).distinct()
     return housing_fact_frame(HousingSources.load(spark, data_dir), distinct=True)
 
 
@@ -237,54 +242,64 @@ def occupation_growth_frame(rows: DataFrame, start: int = 2021, end: int = 2036)
 
 # --- jobs: (spark, data_dir) ----------------------------------------------------------------
 
-def rent_vs_market(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None) -> DataFrame:
+def rent_vs_market(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None,
+                   fact: DataFrame | None = None) -> DataFrame:
     """Each suburb's overall median rent against the market mean of its quarter."""
-    return rent_vs_market_frame(distinct_fact(spark, data_dir), suburbs)
+    return rent_vs_market_frame(distinct_fact(spark, data_dir, fact), suburbs)
 
 
-def rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_trend(spark: SparkSession, data_dir: str,
+               fact: DataFrame | None = None) -> DataFrame:
     """Rent change per series against one and four quarters earlier."""
-    return rent_trend_frame(distinct_fact(spark, data_dir))
+    return rent_trend_frame(distinct_fact(spark, data_dir, fact))
 
 
-def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def dwelling_mix(spark: SparkSession, data_dir: str,
+                 fact: DataFrame | None = None) -> DataFrame:
     """Share and rank of bonds held per dwelling type, suburb and quarter."""
-    return dwelling_mix_frame(distinct_fact(spark, data_dir))
+    return dwelling_mix_frame(distinct_fact(spark, data_dir, fact))
 
 
-def rental_demand(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None) -> DataFrame:
+def rental_demand(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None,
+                  fact: DataFrame | None = None) -> DataFrame:
     """New bonds against bonds held per suburb and quarter."""
-    return rental_demand_frame(distinct_fact(spark, data_dir), suburbs)
+    return rental_demand_frame(distinct_fact(spark, data_dir, fact), suburbs)
 
 
-def affordability_ranking(spark: SparkSession, data_dir: str, quarter: str = "2026-Q1") -> DataFrame:
+def affordability_ranking(spark: SparkSession, data_dir: str, quarter: str = "2026-Q1",
+                          fact: DataFrame | None = None) -> DataFrame:
     """The ten cheapest and ten dearest suburbs by overall median rent in one quarter."""
-    return affordability_ranking_frame(distinct_fact(spark, data_dir), quarter)
+    return affordability_ranking_frame(distinct_fact(spark, data_dir, fact), quarter)
 
 
-def suburb_comparison(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None) -> DataFrame:
+def suburb_comparison(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None,
+                      fact: DataFrame | None = None) -> DataFrame:
     """Chosen suburbs side by side, with each one's rent gap to the first."""
-    return suburb_comparison_frame(distinct_fact(spark, data_dir), suburbs)
+    return suburb_comparison_frame(distinct_fact(spark, data_dir, fact), suburbs)
 
 
-def suburb_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def suburb_snapshot(spark: SparkSession, data_dir: str,
+                    fact: DataFrame | None = None) -> DataFrame:
     """Latest quarter with an overall rent per suburb, with bonds and active dwelling types."""
-    return suburb_snapshot_frame(distinct_fact(spark, data_dir))
+    return suburb_snapshot_frame(distinct_fact(spark, data_dir, fact))
 
 
-def market_trend_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_trend_by_type(spark: SparkSession, data_dir: str,
+                         fact: DataFrame | None = None) -> DataFrame:
     """Market mean rent per dwelling type and bedrooms, with the change over a year."""
-    return market_trend_by_type_frame(distinct_fact(spark, data_dir))
+    return market_trend_by_type_frame(distinct_fact(spark, data_dir, fact))
 
 
-def demand_by_dwelling_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_dwelling_type(spark: SparkSession, data_dir: str,
+                            fact: DataFrame | None = None) -> DataFrame:
     """Market-wide new bonds, bonds held and their ratio per dwelling type and quarter."""
-    return demand_by_dwelling_type_frame(distinct_fact(spark, data_dir))
+    return demand_by_dwelling_type_frame(distinct_fact(spark, data_dir, fact))
 
 
-def market_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_rent_quantiles(spark: SparkSession, data_dir: str,
+                          fact: DataFrame | None = None) -> DataFrame:
     """Approximate distribution of overall suburb medians per quarter."""
-    return market_rent_quantiles_frame(distinct_fact(spark, data_dir))
+    return market_rent_quantiles_frame(distinct_fact(spark, data_dir, fact))
 
 
 def approx_active_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
