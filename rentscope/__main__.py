@@ -13,9 +13,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from rentscope.plans import analytics, audits, ingest, loads, marts, modelling, quality, staging
+from rentscope.session import get_session
 
 JOBS = {
     "ingest-workbooks": ingest.ingest_bond_workbooks,
@@ -68,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data:
         parser.error("give a known job (see 'list') and --data")
-    spark = SparkSession.builder.appName(f"rentscope {args.job}").getOrCreate()
+    spark = get_session(f"rentscope {args.job}")
     if args.job == "test-marts":
         report = quality.run_mart_tests(spark, args.data)
         failed = report.where("status = 'fail'").count()
