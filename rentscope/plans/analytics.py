@@ -24,7 +24,7 @@ from rentscope.plans.marts import (
     occupation_dim_frame,
     occupation_fact_frame,
 )
-from rentscope.plans.staging import SERIES_KEYS, stage_occupations_frame, stage_rents_frame
+from rentscope.plans.staging import SERIES_KEYS, stage_occupations_frame, stage_sheet, stage_suburbs
 from rentscope.sources.raw import HousingSources, read_raw
 from rentscope.storage import computed_once
 
@@ -304,7 +304,10 @@ def market_rent_quantiles(spark: SparkSession, data_dir: str,
 
 def approx_active_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of suburbs reporting a rent per quarter."""
-    return approx_active_suburbs_frame(stage_rents_frame(HousingSources.load(spark, data_dir)))
+    sources = HousingSources.load(spark, data_dir)
+    # Copies of a row cannot change a distinct count, so they are not expanded.
+    rents = stage_sheet(sources.rents, stage_suburbs(sources.suburbs), "median_rent", False, expand=False)
+    return approx_active_suburbs_frame(rents)
 
 
 def top_occupations(spark: SparkSession, data_dir: str, k: int = 5,

@@ -104,8 +104,9 @@ def list_counts(staged_suburbs: DataFrame) -> DataFrame:
 
 
 def stage_sheet(raw: DataFrame, staged_suburbs: DataFrame, measure: str,
-                with_quarter_date: bool, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
-    """Long series of one sheet: one row per kept raw row, list match and period, NULLs kept."""
+                with_quarter_date: bool, rules: StagingRules = DEFAULT_RULES, expand: bool = True) -> DataFrame:
+    """Long series of one sheet: one row per kept raw row, list match and period, NULLs kept.
+    With ``expand=False`` the list-match copies stay a ``_copies`` count (for distinct uses)."""
     wide = prepare_sheet(raw, staged_suburbs, rules)
     periods = period_columns(raw.columns)
     long = unpivot_keep_nulls(wide.drop("_exact_copies"), HOUSING_KEYS + ["_copies"], periods, "period", measure)
@@ -113,7 +114,7 @@ def stage_sheet(raw: DataFrame, staged_suburbs: DataFrame, measure: str,
     if with_quarter_date:
         cols.append(quarter_start_date("period").alias("quarter_date"))
     cols += [measure, "_copies"]
-    return repeat_rows(long.select(*cols), "_copies")
+    return repeat_rows(long.select(*cols), "_copies") if expand else long.select(*cols)
 
 
 def stage_rents_frame(sources: HousingSources, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
