@@ -1,0 +1 @@
+"""Reusable DataFrame operators: reshaping, key joins, cleaning, data tests and loading."""

@@ -1,0 +1 @@
+"""Jobs composed from the operators: ingest, load, staging, marts, tests, audits, questions, models."""

@@ -1,0 +1 @@
+"""Sources: raw Parquet datasets, workbook cells and files, API response pages, a paged API."""

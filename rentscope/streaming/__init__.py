@@ -1,0 +1 @@
+"""Structured Streaming ingests that merge each micro-batch idempotently into stored tables."""
