@@ -66,7 +66,7 @@ def housing_fact_frame(sources: HousingSources, distinct: bool = False,
     """
     periods = period_columns(sources.rents.columns)
     for other in (sources.all_bonds, sources.new_bonds):
-        missing = set(periods) - set(period_columns(other.columns))
+        missing = {p.lower() for p in periods} - {c.lower() for c in period_columns(other.columns)}
         if missing:
             raise ValueError(f"bond sheet lacks period columns {sorted(missing)}")
     staged_list = stage_suburbs(sources.suburbs)
