@@ -6,16 +6,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Logical source names and the datasets that hold them.
+# The raw datasets: the three wide sheet tables, the suburb list and the occupation rows.
 SHEET_TABLES = ("sub_rents", "sub_new_bonds", "sub_all_bonds")
 RAW_TABLES = SHEET_TABLES + ("suburb_points", "occupation_rows")
 
 
+# Logical source names used by the models, and the raw datasets that hold them.
+SOURCE_NAMES = {
+    "rents": "sub_rents",
+    "all_bonds": "sub_all_bonds",
+    "new_bonds": "sub_new_bonds",
+    "suburbs": "suburb_points",
+    "occupations": "occupation_rows",
+}
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw dataset ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_source(spark: SparkSession, data_dir: str, logical_name: str) -> DataFrame:
+    """Read a raw table by its logical name (``rents``, ``suburbs``, ...)."""
+    return read_raw(spark, data_dir, SOURCE_NAMES[logical_name])
+
+
 @dataclass(frozen=True)
 class HousingSources:
     """The four raw inputs of the housing star."""
@@ -28,8 +43,8 @@ class HousingSources:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> HousingSources:
         return cls(
-            rents=read_raw(spark, data_dir, "sub_rents"),
-            all_bonds=read_raw(spark, data_dir, "sub_all_bonds"),
-            new_bonds=read_raw(spark, data_dir, "sub_new_bonds"),
-            suburbs=read_raw(spark, data_dir, "suburb_points"),
+            rents=read_source(spark, data_dir, "rents"),
+            all_bonds=read_source(spark, data_dir, "all_bonds"),
+            new_bonds=read_source(spark, data_dir, "new_bonds"),
+            suburbs=read_source(spark, data_dir, "suburbs"),
         )
