@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions import label_year, period_columns, quarter_label, quarter_start_date
-from rentscope.operators.joins import null_safe_key_condition
+from rentscope.operators.joins import null_safe_key_condition, salted_join
 from rentscope.operators.reshape import repeat_rows, stack_periods
 from rentscope.plans.staging import (
     DEFAULT_RULES,
@@ -55,14 +55,17 @@ def _bond_side(wide: DataFrame, prefix: str, periods: list[str], distinct: bool)
 
 
 def housing_fact_frame(sources: HousingSources, distinct: bool = False,
-                       rules: StagingRules = DEFAULT_RULES, expand: bool = True) -> DataFrame:
+                       rules: StagingRules = DEFAULT_RULES, expand: bool = True,
+                       salt_buckets: int | None = None, hot_rows: int = 100_000) -> DataFrame:
     """The housing fact.
 
     With ``distinct=False`` every row is kept with its multiplicity: raw repeats, several list
     rows matching one name, several bond rows matching one rent row, and a suburb listed twice
     under its exact name all multiply rows. With ``distinct=True`` the result is the set of
     distinct fact rows, computed without ever expanding those copies. With ``expand=False``
-    each row carries its multiplicity in ``_copies`` instead of being repeated.
+    each row carries its multiplicity in ``_copies`` instead of being repeated. With
+    ``salt_buckets``, keys with at least ``hot_rows`` bond rows are salted over that many tasks in
+    the rent-to-bond joins (for clusters where run-time skew splitting is not available).
     """
     periods = period_columns(sources.rents.columns)
     for other in (sources.all_bonds, sources.new_bonds):
@@ -86,7 +89,13 @@ def housing_fact_frame(sources: HousingSources, distinct: bool = False,
             [f"{prefix}_suburb", f"{prefix}_type", f"{prefix}_bedrooms"],
             [False, False, True],
         )
-        joined = joined.join(side, cond, "left").drop(f"{prefix}_suburb", f"{prefix}_type", f"{prefix}_bedrooms")
+        side_keys = [f"{prefix}_suburb", f"{prefix}_type", f"{prefix}_bedrooms"]
+        if salt_buckets:
+            joined = salted_join(joined, side, ["suburb", "dwelling_type", "bedrooms"], side_keys,
+                                 [False, False, True], "left", salt_buckets, hot_rows)
+        else:
+            joined = joined.join(side, cond, "left")
+        joined = joined.drop(*side_keys)
 
     ids = list(HOUSING_KEYS)
     if not distinct:
