@@ -41,11 +41,6 @@ def null_safe_key_condition(left_cols: Sequence[str], right_cols: Sequence[str],
     return cond
 
 
-def add_prefix(df: DataFrame, prefix: str, columns: Sequence[str] | None = None) -> DataFrame:
-    names = columns if columns is not None else df.columns
-    return df.select(*[F.col(c).alias(prefix + c) for c in names])
-
-
 def salted_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
                 null_safe: Sequence[bool], how: str = "inner", buckets: int = 16, hot_rows: int = 100_000,
                 max_hot_keys: int = 1000) -> DataFrame:

@@ -37,16 +37,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or manifest file through the cluster's file system."""
-    fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 class TableStore:
     """A set of named Parquet tables under ``root``.
 
