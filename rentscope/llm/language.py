@@ -14,9 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.llm.token_ids import by_slices, slices
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 ORDERS = (2, 3)
@@ -87,7 +89,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
-        for batch in batches:
+        for batch in slices(batches):
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch.column("text").filter(pc.equal(langs.indices, k))
@@ -125,14 +127,12 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     are replaced; every other column and row is kept."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def predict(texts: pa.Array) -> pa.Array:
         names = pa.array([*shared.value.languages, UNDETERMINED])
-        for some in texts:
-            best, score = shared.value.scores(some)
-            yield pa.StructArray.from_arrays(
-                [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score)], ["lang", "score"])
+        best, score = shared.value.scores(texts)
+        return pa.StructArray.from_arrays(
+            [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score)], ["lang", "score"])
 
-    predict.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    found: Column = F.arrow_udf(predict, "lang string, score double")(F.col("text"))
+    found = F.arrow_udf(by_slices(predict), "lang string, score double")(F.col("text"))
     return (docs.withColumn("_found", found)
             .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found"))

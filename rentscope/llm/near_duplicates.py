@@ -12,7 +12,6 @@ the least edited copies of a text. The classes' links then make the components.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.token_ids import split_words
+from rentscope.llm.token_ids import by_slices, split_words
 from rentscope.storage import TableStore
 
 SHINGLE = 5
@@ -82,21 +81,19 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for some in texts:
-        sets = [s for i in range(0, len(some), 2048) for s in shingle_sets(some[i:i + 2048])]
-        # Two sums over the set tell different sets apart with 128 bits.
-        sums = [[int(s.sum(dtype=np.uint64).view(np.int64)), int((s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64))]
-                for s in sets]
-        bands = [band_keys(s) if len(s) else np.zeros(0, np.int64) for s in sets]
-        yield pa.StructArray.from_arrays(
-            [pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-            ["n_shingles", "same", "bands"])
+def _sketch(texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts)
+    # Two sums over the set tell different sets apart with 128 bits.
+    mixed = [s * (s >> np.uint64(7) | np.uint64(1)) for s in sets]
+    sums = [[int(x.sum(dtype=np.uint64).view(np.int64)) for x in pair] for pair in zip(sets, mixed, strict=True)]
+    bands = [band_keys(s) if len(s) else np.zeros(0, np.int64) for s in sets]
+    return pa.StructArray.from_arrays(
+        [pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+        ["n_shingles", "same", "bands"])
 
 
-def _shingles(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for some in texts:
-        yield pa.array([s.tobytes() for s in shingle_sets(some)], pa.binary())
+def _shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
 
 
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -106,8 +103,6 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
                                         assume_unique=True)) for x, y in pairs], pa.int64())
 
 
-for _f in (_sketch, _shingles):
-    _f.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
 _shared.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
@@ -170,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     it. Texts without words are linked with nothing. A row without doc_id is kept and has no
     component. Other columns are ignored."""
     store = store or TableStore.scratch(docs.sparkSession, "near-duplicates")
-    store.overwrite(docs.select("doc_id", F.arrow_udf(_sketch, "n_shingles long, same array<long>, bands array<long>")("text").alias("_s"))
+    store.overwrite(docs.select("doc_id", F.arrow_udf(by_slices(_sketch), "n_shingles long, same array<long>, bands array<long>")("text").alias("_s"))
                     .select("doc_id", "_s.*"), "sketches")
     sketches = store.read("sketches")
     worded = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -180,7 +175,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     store.overwrite(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                    .select(F.col("doc_id").alias("node"), F.arrow_udf(_shingles, "binary")("text").alias("shingles")), "sets")
+                    .select(F.col("doc_id").alias("node"), F.arrow_udf(by_slices(_shingles), "binary")("text").alias("shingles")), "sets")
     sets = store.read("sets")
 
     # Most classes link with their best anchor; only pairs still apart after that are compared too.

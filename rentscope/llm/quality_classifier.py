@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.text_statistics import text_statistics
+from rentscope.llm.token_ids import by_slices
 from rentscope.storage import TableStore
 
 #: Each share of a text enters as v / (v + scale) for these scales, which tell small shares apart
@@ -53,13 +54,11 @@ class QualityModel:
 
 def text_features(text: Column) -> Column:
     """The features of a text column as an array of floats."""
-    def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in texts:
-            rows = features(some)
-            yield pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+    def compute(texts: pa.Array) -> pa.Array:
+        rows = features(texts)
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
-    compute.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(compute, "array<float>")(text)
+    return F.arrow_udf(by_slices(compute), "array<float>")(text)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, store: TableStore | None = None) -> DataFrame:

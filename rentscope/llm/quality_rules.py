@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.text_statistics import NAMES, text_statistics
+from rentscope.llm.token_ids import by_slices
 from rentscope.storage import TableStore
 
 #: Shares of a text, shrunk for short ones so that a single odd word doesn't mark them.
@@ -28,13 +29,11 @@ FLOOR = 0.002
 
 def statistics(text: Column) -> Column:
     """The counts of ``text_statistics`` as a struct."""
-    def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in texts:
-            found = text_statistics(some)
-            yield pa.StructArray.from_arrays([pa.array(found[name]) for name in NAMES], list(NAMES))
+    def compute(texts: pa.Array) -> pa.Array:
+        found = text_statistics(texts)
+        return pa.StructArray.from_arrays([pa.array(found[name]) for name in NAMES], list(NAMES))
 
-    compute.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(compute, ", ".join(f"{name} long" for name in NAMES))(text)
+    return F.arrow_udf(by_slices(compute), ", ".join(f"{name} long" for name in NAMES))(text)
 
 
 def _vector(s: str) -> list[Column]:

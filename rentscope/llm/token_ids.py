@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 #: them, so the runs are encoded and remembered apart. Apostrophes (contractions) and ``<`` (special
 #: tokens) are left out, and words with them are encoded as they are.
 _PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[.,;:!?*#$%&|()\"/_=+>-]*)$"
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 
 
 def default_tokenizer() -> str:
@@ -129,7 +130,21 @@ def encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def slices(batches, rows: int = 4096):
-    """Record batches of at most ``rows`` rows, which bounds a task's memory."""
+#: Texts that a task works on at a time, which bounds its memory.
+ROWS = 1024
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The record batches, cut to at most ``rows`` rows."""
     return itertools.chain.from_iterable(
         (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)) for batch in batches)
+
+
+def by_slices(compute: Callable[[pa.Array], pa.Array], rows: int = ROWS) -> Callable:
+    """``compute`` as the body of an Arrow UDF that hands it at most ``rows`` values at a time."""
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in arrays:
+            yield pa.concat_arrays([compute(some[i:i + rows]) for i in range(0, max(len(some), 1), rows)])
+
+    run.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return run

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from rentscope.llm.token_ids import encoder, ragged, slices, split_words
+from rentscope.llm.token_ids import by_slices, encoder, ragged, slices, split_words
 from rentscope.storage import TableStore
 
 #: Words of a block, which bounds what a task holds when the ids come back.
-BLOCK_WORDS = 8_000_000
+BLOCK_WORDS = 4_000_000
 
 
 def _packed(codes: np.ndarray) -> bytes:
@@ -66,7 +66,7 @@ def _splitter(parts: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatc
 
 def _word_encoder(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 64):
+        for batch in slices(batches, 8):
             # All blocks' lists together: a word that several blocks have is encoded once.
             lists = batch.column("words")
             sizes = pc.list_value_length(lists).to_numpy()
@@ -134,17 +134,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, store: TableStore | None =
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:
     """The text that ``ids`` stand for: each id joined with its piece, with a space between pieces."""
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = pa.array(encoder(tokenizer).pieces)
-        for some in arrays:
-            texts = []
-            for i in range(0, len(some), 512):
-                part = pc.fill_null(some[i:i + 512], b"")
-                sizes = pc.binary_length(part).to_numpy() // 4
-                flat = np.frombuffer(b"".join(part.to_pylist()), "<u4")
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pieces.take(pa.array(flat)))
-                texts.append(pc.binary_join(lists, " "))
-            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
-
-    decode.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decode, "string")(ids)
+    def decode(some: pa.Array) -> pa.Array:
+        some = pc.fill_null(some, b"")
+        sizes = pc.binary_length(some).to_numpy() // 4
+        flat = np.frombuffer(b"".join(some.to_pylist()), "<u4")
+        pieces = pa.array(encoder(tokenizer).pieces).take(pa.array(flat))
+        return pc.binary_join(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pieces), " ")
+
+    return F.arrow_udf(by_slices(decode, 512), "string")(ids)
