@@ -39,34 +39,3 @@ def null_safe_key_condition(left_cols: Sequence[str], right_cols: Sequence[str],
         term = F.col(lc).eqNullSafe(F.col(rc)) if ns else (F.col(lc) == F.col(rc))
         cond = term if cond is None else cond & term
     return cond
-
-
-def salted_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
-                null_safe: Sequence[bool], how: str = "inner", buckets: int = 16, hot_rows: int = 100_000,
-                max_hot_keys: int = 1000) -> DataFrame:
-    """An equi-join (``inner`` or ``left``) that spreads hot keys over ``buckets`` tasks.
-
-    Keys with at least ``hot_rows`` rows on the right side (the ``max_hot_keys`` largest of them,
-    a list of bounded size that is broadcast) are salted: each left row of such a key takes one
-    salt from a hash of its content, and each right row of it is repeated once per salt, so every
-    pair still meets exactly once. Other keys join as usual with salt 0. The result equals the
-    plain join row for row; only the work for a hot key is split across tasks."""
-    per_key = right.groupBy(*right_keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_rows)
-    hot = per_key.orderBy(F.col("_rows").desc()).limit(max_hot_keys).drop("_rows")
-    marks = F.broadcast(hot.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(right_keys)],
-                                   F.lit(True).alias("_hot")))
-    hot_names = [f"_h{i}" for i in range(len(right_keys))]
-
-    def flag(df: DataFrame, keys: Sequence[str], marks: DataFrame) -> DataFrame:
-        cond = null_safe_key_condition(keys, hot_names, null_safe)
-        return df.join(marks, cond, "left").drop(*hot_names)
-
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(buckets))
-    left_s = flag(left, left_keys, marks).withColumn(
-        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot")
-    right_s = flag(right, right_keys, marks).withColumn(
-        "_salt_r", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                             .otherwise(F.array(F.lit(0))))).drop("_hot")
-    cond = null_safe_key_condition(list(left_keys) + ["_salt"], list(right_keys) + ["_salt_r"],
-                                   list(null_safe) + [False])
-    return left_s.join(right_s, cond, how).drop("_salt", "_salt_r")
