@@ -29,6 +29,7 @@ BANDS, ROWS = 32, 4
 SMALL_BAND = 12
 ANCHORS = 4
 _CELLS = 1 << 20
+FILTER_BITS = 1 << 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,6 +124,21 @@ def _candidates(classes: DataFrame, store: TableStore) -> DataFrame:
             .agg(F.max("rank").alias("rank")))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id may be in ``wanted``: all that are, and few others.
+
+    A bitmap of FILTER_BITS hashed ids goes to every task, so most texts needn't be shuffled to find
+    out. Its size is fixed; when it fills up, more rows pass, and none is lost."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = (wanted.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    at = F.bitmap_bit_position("_place")
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_place", place).withColumn("_part", F.bitmap_bucket_number("_place"))
+            .join(F.broadcast(bits), "_part").filter(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0)
+            .drop("_place", "_part", "_bits"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose shared shingles are at least ``percent`` hundredths of all their shingles."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"_{name}"))
@@ -174,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     pairs = store.read("pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    store.overwrite(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    store.overwrite(_likely(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                     .select(F.col("doc_id").alias("node"), F.arrow_udf(by_slices(_shingles), "binary")("text").alias("shingles")), "sets")
     sets = store.read("sets")
 
