@@ -29,6 +29,12 @@ def quarter_label(period: Column | str) -> Column:
     return F.concat(F.right(_col(period), F.lit(4)), F.lit("-Q"), quarter_number(period).cast("string"))
 
 
+def column_quarter(column: str) -> str | None:
+    """The ``quarter_label`` of a period column's name, or None for any other name."""
+    quarter = QUARTER_OF_MONTH.get(column[:3].upper())
+    return f"{column[-4:]}-Q{quarter}" if quarter and PERIOD_COLUMN.match(column) else None
+
+
 def quarter_start_date(period: Column | str) -> Column:
     """First day of the quarter: ``MAR_2021`` to 2021-01-01, ``DEC_2025`` to 2025-10-01."""
     year = F.right(_col(period), F.lit(4)).try_cast("int")

@@ -269,7 +269,10 @@ def rental_demand(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | N
 def affordability_ranking(spark: SparkSession, data_dir: str, quarter: str = "2026-Q1",
                           fact: DataFrame | None = None) -> DataFrame:
     """The ten cheapest and ten dearest suburbs by overall median rent in one quarter."""
-    return affordability_ranking_frame(distinct_fact(spark, data_dir, fact), quarter)
+    if fact is None:
+        sources = HousingSources.load(spark, data_dir).only_quarters(lambda q: q == quarter)
+        fact = housing_fact_frame(sources, distinct=True)
+    return affordability_ranking_frame(fact, quarter)
 
 
 def suburb_comparison(spark: SparkSession, data_dir: str, suburbs: Sequence[str] | None = None,

@@ -1,11 +1,10 @@
 """Marts: the housing fact, the suburb dimension and the occupation star.
 
 The housing fact adds bonds held and new bonds to each rent row on suburb, dwelling type,
-bedrooms (NULL matching NULL) and quarter. All three sheets have the same period columns, so the
-match is made between wide rows, before the unpivot: a rent row matches the same bond rows in
-every quarter. That joins one row per raw row instead of one per row and quarter. Row copies made
-by list matches and raw repeats are carried as counts and expanded once, at the end; consumers
-that want distinct rows never expand them.
+bedrooms (NULL matching NULL) and quarter. Before they are joined, the sheets are reduced to the
+distinct values of each series and quarter, with counts. A series that was loaded many times, with
+one revised value each time, so costs about as much as one that was loaded once. Counts are expanded
+once, at the end; consumers that want distinct rows never expand them.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions import label_year, period_columns, quarter_label, quarter_start_date
+from rentscope.functions import label_start_date, label_year, period_columns, quarter_label
 from rentscope.operators.joins import null_safe_key_condition
-from rentscope.operators.reshape import repeat_rows, stack_periods
+from rentscope.operators.reshape import repeat_rows, unpivot_keep_nulls
 from rentscope.plans.staging import (
     DEFAULT_RULES,
     STAGE_ALL_BONDS_SQL,
@@ -36,22 +35,16 @@ FACT_COLUMNS = ["suburb", "dwelling_type", "bedrooms", "dwelling_scope", "quarte
                 "year", "median_rent", "total_bonds", "new_bonds"]
 
 
-def _collapse_copies(side: DataFrame, copies: str, distinct: bool) -> DataFrame:
-    """One row per distinct wide row before the join shuffle. Identical rows (raw repeats) are
-    pre-aggregated map-side into a weight, so a group of copies never fans out inside a join."""
-    values = [c for c in side.columns if c != copies]
-    if distinct:
-        return side.select(*values).distinct()
-    return side.groupBy(*values).agg(F.sum(copies).alias(copies))
-
+def _quarter_values(wide: DataFrame, keys: list[str], measure: str, copies: str, distinct: bool) -> DataFrame:
+    """The distinct values of each series and quarter, NULL among them, with their number of rows.
 
-def _bond_side(wide: DataFrame, prefix: str, periods: list[str], distinct: bool) -> DataFrame:
-    cols = [F.col("suburb").alias(f"{prefix}_suburb"),
-            F.col("dwelling_type").alias(f"{prefix}_type"),
-            F.col("bedrooms").alias(f"{prefix}_bedrooms")]
-    cols += [F.col(p).alias(f"{prefix}_{i}") for i, p in enumerate(periods)]
-    cols.append(F.col("_copies").alias(f"{prefix}_copies"))
-    return _collapse_copies(wide.select(*cols), f"{prefix}_copies", distinct)
+    Repeats are counted before the shuffle, so a much repeated series stays small."""
+    periods = [c for c in wide.columns if c not in (*HOUSING_KEYS, copies)]
+    long = unpivot_keep_nulls(wide, [*keys, copies], periods, "period", measure)
+    rows = long.select(*keys, quarter_label("period").alias("quarter"), measure, copies).where("quarter IS NOT NULL")
+    if distinct:
+        return rows.drop(copies).distinct()
+    return rows.groupBy(*keys, "quarter", measure).agg(F.sum(copies).alias(copies))
 
 
 def housing_fact_frame(sources: HousingSources, distinct: bool = False,
@@ -71,48 +64,27 @@ def housing_fact_frame(sources: HousingSources, distinct: bool = False,
             raise ValueError(f"bond sheet lacks period columns {sorted(missing)}")
     staged_list = stage_suburbs(sources.suburbs)
 
-    rents = prepare_sheet(sources.rents, staged_list, rules)
     # A suburb listed more than once under its exact spelling repeats its fact rows; that count
     # travels with the rent row from the list match, so no further join is needed for it.
-    rent_cols = [*HOUSING_KEYS, *[F.col(p).alias(f"r_{i}") for i, p in enumerate(periods)],
-                 (F.col("_copies") * F.greatest(F.col("_exact_copies"), F.lit(1))).alias("r_copies")]
-    rents = _collapse_copies(rents.select(*rent_cols), "r_copies", distinct)
-
-    joined = rents
-    for prefix, raw in (("a", sources.all_bonds), ("n", sources.new_bonds)):
-        side = _bond_side(prepare_sheet(raw, staged_list, rules), prefix, periods, distinct)
-        cond = null_safe_key_condition(
-            ["suburb", "dwelling_type", "bedrooms"],
-            [f"{prefix}_suburb", f"{prefix}_type", f"{prefix}_bedrooms"],
-            [False, False, True],
-        )
-        joined = joined.join(side, cond, "left").drop(f"{prefix}_suburb", f"{prefix}_type", f"{prefix}_bedrooms")
-
-    ids = list(HOUSING_KEYS)
-    if not distinct:
-        joined = joined.withColumn(
-            "_copies", F.col("r_copies") * F.coalesce("a_copies", F.lit(1)) * F.coalesce("n_copies", F.lit(1)))
-        ids.append("_copies")
-
-    measures = {
-        "median_rent": {p: f"r_{i}" for i, p in enumerate(periods)},
-        "total_bonds": {p: f"a_{i}" for i, p in enumerate(periods)},
-        "new_bonds": {p: f"n_{i}" for i, p in enumerate(periods)},
-    }
-    long = stack_periods(joined, ids, periods, measures)
-    fact = long.select(
-        *HOUSING_KEYS,
-        quarter_label("period").alias("quarter"),
-        quarter_start_date("period").alias("quarter_date"),
-        "median_rent", "total_bonds", "new_bonds",
-        *(["_copies"] if not distinct else []),
-    ).where(F.col("quarter").isNotNull())
-    fact = fact.withColumn("year", label_year("quarter"))
+    rents = (prepare_sheet(sources.rents, staged_list, rules)
+             .withColumn("_copies", F.col("_copies") * F.greatest("_exact_copies", F.lit(1))).drop("_exact_copies"))
+    fact = _quarter_values(rents, HOUSING_KEYS, "median_rent", "_copies", distinct)
+
+    keys = ["suburb", "dwelling_type", "bedrooms", "quarter"]
+    for measure, raw in (("total_bonds", sources.all_bonds), ("new_bonds", sources.new_bonds)):
+        wide = prepare_sheet(raw, staged_list, rules).drop("_exact_copies").withColumnRenamed("_copies", "_matches")
+        side = _quarter_values(wide, keys[:3], measure, "_matches", distinct)
+        side = side.withColumnsRenamed({k: f"_{k}" for k in keys})
+        same = null_safe_key_condition(keys, [f"_{k}" for k in keys], [False, False, True, False])
+        fact = fact.join(side, same, "left").drop(*(f"_{k}" for k in keys))
+        if not distinct:
+            fact = fact.withColumn("_copies", F.col("_copies") * F.coalesce("_matches", F.lit(1))).drop("_matches")
+
+    fact = fact.withColumns({"quarter_date": label_start_date("quarter"), "year": label_year("quarter")})
     if distinct:
-        return fact.select(*FACT_COLUMNS).distinct()
-    if not expand:
-        return fact.select(*FACT_COLUMNS, "_copies")
-    return repeat_rows(fact.select(*FACT_COLUMNS, "_copies"), "_copies")
+        return fact.select(*FACT_COLUMNS)
+    fact = fact.select(*FACT_COLUMNS, "_copies")
+    return repeat_rows(fact, "_copies") if expand else fact
 
 
 def suburb_dim_frame(sources: HousingSources, rules: StagingRules = DEFAULT_RULES) -> DataFrame:

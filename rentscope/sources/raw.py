@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentscope.functions.periods import column_quarter, period_columns
+
 # The raw datasets: the three wide sheet tables, the suburb list and the occupation rows.
 SHEET_TABLES = ("sub_rents", "sub_new_bonds", "sub_all_bonds")
 RAW_TABLES = SHEET_TABLES + ("suburb_points", "occupation_rows")
@@ -48,3 +51,14 @@ class HousingSources:
             new_bonds=read_source(spark, data_dir, "new_bonds"),
             suburbs=read_source(spark, data_dir, "suburbs"),
         )
+
+    def only_quarters(self, wanted: Callable[[str], bool]) -> HousingSources:
+        """The same inputs with the period columns of the ``wanted`` quarters alone, so that scans skip the rest.
+
+        When no quarter is wanted the last column stays, as a sheet needs one."""
+        def prune(sheet: DataFrame) -> DataFrame:
+            periods = period_columns(sheet.columns)
+            kept = [c for c in periods if (quarter := column_quarter(c)) and wanted(quarter)] or periods[-1:]
+            return sheet.select(*(c for c in sheet.columns if c not in periods or c in kept))
+
+        return replace(self, rents=prune(self.rents), all_bonds=prune(self.all_bonds), new_bonds=prune(self.new_bonds))
