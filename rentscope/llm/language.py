@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.token_ids import by_slices, slices
+from rentscope.llm.token_ids import by_slices, stretches
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -89,7 +89,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
-        for batch in slices(batches):
+        for batch in (b.slice(*at) for b in batches for at in stretches(b.column("text"))):
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch.column("text").filter(pc.equal(langs.indices, k))

@@ -140,11 +140,25 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.R
         (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)) for batch in batches)
 
 
-def by_slices(compute: Callable[[pa.Array], pa.Array], rows: int = ROWS) -> Callable:
-    """``compute`` as the body of an Arrow UDF that hands it at most ``rows`` values at a time."""
+#: Bytes of text that an Arrow UDF works on at a time; its arrays take some tens of times as much.
+SLICE_BYTES = 1 << 20
+
+
+def stretches(texts: pa.Array, size: int = SLICE_BYTES) -> list[tuple[int, int]]:
+    """Consecutive stretches of ``texts`` as (first, number of texts).
+
+    After its first text a stretch holds at most ``size`` bytes, and a text longer than that is always
+    a first one. So however long the texts of a batch are, a stretch is little larger than one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + 16)
+    first = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    return list(zip(first.tolist(), np.diff(first, append=len(texts)).tolist(), strict=True))
+
+
+def by_slices(compute: Callable[[pa.Array], pa.Array], size: int = SLICE_BYTES) -> Callable:
+    """``compute`` as the body of an Arrow UDF that hands it about ``size`` bytes of values at a time."""
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for some in arrays:
-            yield pa.concat_arrays([compute(some[i:i + rows]) for i in range(0, max(len(some), 1), rows)])
+            yield pa.concat_arrays([compute(some.slice(*at)) for at in stretches(some, size) or [(0, 0)]])
 
     run.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return run

@@ -141,4 +141,4 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
         pieces = pa.array(encoder(tokenizer).pieces).take(pa.array(flat))
         return pc.binary_join(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pieces), " ")
 
-    return F.arrow_udf(by_slices(decode, 512), "string")(ids)
+    return F.arrow_udf(by_slices(decode), "string")(ids)

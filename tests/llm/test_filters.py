@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rentscope.llm import language, near_duplicates, quality_classifier, quality_rules, queries
 from rentscope.llm.text_statistics import NAMES, text_statistics
+from rentscope.llm.token_ids import stretches
 from tests.llm.helpers import SCHEMA, invented, odd_texts, table, words_of
 
 
@@ -33,6 +34,15 @@ def test_statistics_equal_plain_counting():
         assert tuple(int(got[name][i]) for name in NAMES[:5]) == want, text
 
 
+def test_stretches_cover_all_texts_and_stay_small():
+    texts = pa.array(["a" * n for n in (10, 0, 5000, 30, 900, 900, 20)] + [None, "b"] * 50)
+    found = stretches(texts, 1000)
+    assert [i for first, n in found for i in range(first, first + n)] == list(range(len(texts)))
+    for first, n in found:
+        assert sum(len(t or "") for t in texts[first + 1:first + n].to_pylist()) <= 1000
+    assert stretches(texts[:0]) == []
+
+
 def test_quality_model_finds_held_out_junk(spark, data_root):
     rows = queries.quality_scores(spark, f"{data_root}/sf0.01").filter("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
