@@ -134,10 +134,17 @@ def encoder(path: str) -> WordEncoder:
 ROWS = 1024
 
 
+def _one_by_one(batches: Iterator) -> Iterator:
+    """The batches; memory that Arrow keeps after work on one is given back before the next."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
     """The record batches, cut to at most ``rows`` rows."""
     return itertools.chain.from_iterable(
-        (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)) for batch in batches)
+        (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)) for batch in _one_by_one(batches))
 
 
 #: Bytes of text that an Arrow UDF works on at a time; its arrays take some tens of times as much.
@@ -157,7 +164,7 @@ def stretches(texts: pa.Array, size: int = SLICE_BYTES) -> list[tuple[int, int]]
 def by_slices(compute: Callable[[pa.Array], pa.Array], size: int = SLICE_BYTES) -> Callable:
     """``compute`` as the body of an Arrow UDF that hands it about ``size`` bytes of values at a time."""
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in arrays:
+        for some in _one_by_one(arrays):
             yield pa.concat_arrays([compute(some.slice(*at)) for at in stretches(some, size) or [(0, 0)]])
 
     run.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
