@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.token_ids import by_slices, stretches
+from rentscope.llm.token_ids import bound_batches, by_slices, stretches
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -105,7 +105,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel
                 pa.array([lang] * len(used), pa.string()), pa.array(used - 1, pa.int32()), pa.array(counts[used])],
                 ["lang", "bucket", "n"])
 
-    rows = (docs.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
+    rows = (bound_batches(docs).select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
             .mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
             .groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts")))
     learned = sorted(rows.limit(1001).collect())
@@ -134,5 +134,5 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score)], ["lang", "score"])
 
     found = F.arrow_udf(by_slices(predict), "lang string, score double")(F.col("text"))
-    return (docs.withColumn("_found", found)
+    return (bound_batches(docs).withColumn("_found", found)
             .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found"))

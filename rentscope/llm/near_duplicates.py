@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.token_ids import by_slices, split_words
+from rentscope.llm.token_ids import bound_batches, by_slices, split_words
 from rentscope.storage import TableStore
 
 SHINGLE = 5
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     it. Texts without words are linked with nothing. A row without doc_id is kept and has no
     component. Other columns are ignored."""
     store = store or TableStore.scratch(docs.sparkSession, "near-duplicates")
-    store.overwrite(docs.select("doc_id", F.arrow_udf(by_slices(_sketch), "n_shingles long, same array<long>, bands array<long>")("text").alias("_s"))
+    store.overwrite(bound_batches(docs).select("doc_id", F.arrow_udf(by_slices(_sketch), "n_shingles long, same array<long>, bands array<long>")("text").alias("_s"))
                     .select("doc_id", "_s.*"), "sketches")
     sketches = store.read("sketches")
     worded = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rentscope.llm.token_ids import encoder, slices, with_end_ids
+from rentscope.llm.token_ids import bound_batches, encoder, slices, with_end_ids
 
 SENTENCE_PENALTY = 3.0
 FORCED_PENALTY = 200.0
@@ -126,4 +126,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         StructField("doc_id", docs.schema["doc_id"].dataType), StructField("start", LongType()),
         StructField("length", LongType()), StructField("ids", BinaryType()), StructField("doc_tokens", LongType()),
         StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return docs.select("doc_id", "text").mapInArrow(_packer(tokenizer, window, end_id), schema)
+    return bound_batches(docs).select("doc_id", "text").mapInArrow(_packer(tokenizer, window, end_id), schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.text_statistics import text_statistics
-from rentscope.llm.token_ids import by_slices
+from rentscope.llm.token_ids import bound_batches, by_slices
 from rentscope.storage import TableStore
 
 #: Each share of a text enters as v / (v + scale) for these scales, which tell small shares apart
@@ -69,7 +69,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, store: TableStore | None =
     store = store or TableStore.scratch(docs.sparkSession, "quality")
     good = (labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("_least"))
             .filter("_least = 1").select("doc_id", F.lit(True).alias("positive")))
-    rows = docs.drop("features", "positive").withColumn("features", text_features(F.col("text"))).drop("text")
+    rows = bound_batches(docs).drop("features", "positive").withColumn("features", text_features(F.col("text"))).drop("text")
     store.overwrite(rows.join(good, "doc_id", "left").fillna(False, ["positive"]), "features")
     return store.read("features")
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Words made of these letters, then of these marks, are one token run each whatever stands beside
 #: them, so the runs are encoded and remembered apart. Apostrophes (contractions) and ``<`` (special
@@ -132,6 +133,19 @@ def encoder(path: str) -> WordEncoder:
 
 #: Texts that a task works on at a time, which bounds its memory.
 ROWS = 1024
+#: Bytes of rows that Spark hands to Python at once. Both sides hold a batch whole.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering the session's batches to at most ``BATCH_BYTES``.
+
+    Spark's own bounds suit short rows: long texts would make batches of some tens of megabytes."""
+    setting, conf = "spark.sql.execution.arrow.maxBytesPerBatch", docs.sparkSession.conf
+    now = conf.get(setting, "").lower().removesuffix("b")
+    if not now.isdigit() or not 0 < int(now) <= BATCH_BYTES:
+        conf.set(setting, str(BATCH_BYTES))
+    return docs
 
 
 def _one_by_one(batches: Iterator) -> Iterator:

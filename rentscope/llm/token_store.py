@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rentscope.llm.token_ids import encoder, slices, with_end_ids
+from rentscope.llm.token_ids import bound_batches, encoder, slices, with_end_ids
 
 #: Bytes of a bitmap between two entries of its rank directory.
 RANK_BYTES = 64
@@ -87,7 +87,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
             place, before = place + 1, before + len(ids)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (bound_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, f"part int, segment int, before long, doc_ids array<{key}>, lengths array<long>, "
                          f"levels array<{_LEVEL}>")
      .write.parquet(path))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from rentscope.llm.token_ids import by_slices, encoder, ragged, slices, split_words
+from rentscope.llm.token_ids import bound_batches, by_slices, encoder, ragged, slices, split_words
 from rentscope.storage import TableStore
 
 #: Words of a block, which bounds what a task holds when the ids come back.
@@ -123,7 +123,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, store: TableStore | None =
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = StructType.fromDDL("block string, part int, words array<string>, codes binary, lengths array<long>, "
                                 f"doc_ids array<{key.simpleString()}>")
-    store.overwrite(docs.select("doc_id", "text").mapInArrow(_splitter(parts, to_arrow_schema(schema)), schema), "split")
+    store.overwrite(bound_batches(docs).select("doc_id", "text").mapInArrow(_splitter(parts, to_arrow_schema(schema)), schema), "split")
     split = store.read("split")
     words = (split.filter("part IS NOT NULL").select("part", "block", "words", "codes").repartition(parts, "part")
              .mapInArrow(_word_encoder(tokenizer), "block string, codes binary, n_words int, ids binary, counts binary, n_ids int"))
