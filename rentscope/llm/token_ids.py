@@ -140,10 +140,11 @@ BATCH_BYTES = 8 << 20
 def bound_batches(docs: DataFrame) -> DataFrame:
     """``docs``, after lowering the session's batches to at most ``BATCH_BYTES``.
 
-    Spark's own bounds suit short rows: long texts would make batches of some tens of megabytes."""
+    Spark's own bounds suit short rows: long texts would make batches of some tens of megabytes.
+    A setting with a unit, such as 4m, is the user's own and stays."""
     setting, conf = "spark.sql.execution.arrow.maxBytesPerBatch", docs.sparkSession.conf
-    now = conf.get(setting, "").lower().removesuffix("b")
-    if not now.isdigit() or not 0 < int(now) <= BATCH_BYTES:
+    now = conf.get(setting).lower().removesuffix("b")
+    if now.lstrip("-").isdigit() and not 0 < int(now) <= BATCH_BYTES:
         conf.set(setting, str(BATCH_BYTES))
     return docs
 
