@@ -124,12 +124,12 @@ def _candidates(classes: DataFrame, store: TableStore) -> DataFrame:
             .agg(F.max("rank").alias("rank")))
 
 
-def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose doc_id may be in ``wanted``: all that are, and few others.
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` may be in ``wanted``: all that are, and few others.
 
-    A bitmap of FILTER_BITS hashed ids goes to every task, so most texts needn't be shuffled to find
+    A bitmap of FILTER_BITS hashed keys goes to every task, so most rows needn't be shuffled to find
     out. Its size is fixed; when it fills up, more rows pass, and none is lost."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     bits = (wanted.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
     at = F.bitmap_bit_position("_place")
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     pairs = store.read("pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    store.overwrite(_likely(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    store.overwrite(_likely(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                     .select(F.col("doc_id").alias("node"), F.arrow_udf(by_slices(_shingles), "binary")("text").alias("shingles")), "sets")
     sets = store.read("sets")
 
@@ -201,7 +201,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     first = components(store.read("links"), store, "first")
     apart = (pairs.join(first.toDF("a", "_ca"), "a", "left").join(first.toDF("b", "_cb"), "b", "left")
              .filter(~F.coalesce(F.col("_ca") == F.col("_cb"), F.lit(False))))
-    store.append(_linked(apart, sets, percent), "links")
+    store.overwrite(apart.select("a", "b"), "apart")
+    apart = store.read("apart")
+    left = _likely(sets, apart.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    store.append(_linked(apart, left, percent), "links")
     found = components(store.read("links"), store, "all")
 
     of_class = classes.select("same", "node").join(found, "node", "left").select(
