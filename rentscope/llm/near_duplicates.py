@@ -4,9 +4,10 @@ A document is its set of five-word shingles. Two permutations make all signature
 first scatters the shingles, and the second one, shifted by k places, gives coordinate k. Documents
 that agree in a band of coordinates are candidates, and every link is confirmed on the full sets.
 
-Equal sets are one class from the start. In a band that many classes share, each class is compared
-with a few anchors instead of with all others: those that share most bands with others, which are
-the least edited copies of a text. The classes' links then make the components.
+Equal sets are one class from the start. Each class is first compared with one anchor: the class of
+its bands that shares most bands with others, often the least edited copy of a text. That connects
+most copies. Then all classes that share a band and aren't connected yet are compared, so a group of
+copies costs little, and no candidate is left out. The links make the components.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ from rentscope.storage import TableStore
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
-#: Bands shared by at most this many classes compare all of them; others compare with ANCHORS classes.
-SMALL_BAND = 12
-ANCHORS = 4
+#: 64-bit words of a set's parity bits.
+PARITY = 16
 _CELLS = 1 << 20
 FILTER_BITS = 1 << 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -93,8 +93,20 @@ def _sketch(texts: pa.Array) -> pa.Array:
         ["n_shingles", "same", "bands"])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of PARITY * 64 cells, whether an odd number of shingles falls in it.
+
+    One shingle changes one bit, so two sets differ in at least as many shingles as bits."""
+    cells = (shingles & np.uint64(PARITY * 64 - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=PARITY * 64) & 1).view(np.int64)
+
+
 def _shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
+    sets = shingle_sets(texts)
+    return pa.StructArray.from_arrays(
+        [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+         pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
+        ["shingles", "size", "parity"])
 
 
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -107,21 +119,34 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
 _shared.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
-def _candidates(classes: DataFrame, store: TableStore) -> DataFrame:
-    """Pairs of classes (a < b) to compare, with ``rank``: how widely shared the anchor's bands are."""
-    members = classes.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    store.overwrite(members.join(sizes, "band"), "members")
-    members = store.read("members")
+def _anchored(members: DataFrame) -> DataFrame:
+    """Pairs (a < b) of each class and the most widely shared anchor of its bands."""
     ranks = members.groupBy("node").agg(F.sum("n").alias("rank"))
-    ranked = members.join(ranks, "node")
-    small = F.col("n") <= SMALL_BAND
-    anchors = ranked.filter(small).select("band", F.col("node").alias("anchor"), "rank").unionByName(
-        ranked.filter(~small).groupBy("band", F.pmod(F.hash("node"), F.lit(ANCHORS)).alias("part"))
-        .agg(F.max(F.struct("rank", "node")).alias("top")).select("band", F.col("top.node").alias("anchor"), "top.rank"))
-    return (members.join(anchors, "band").filter("node <> anchor")
-            .groupBy(F.least("node", "anchor").alias("a"), F.greatest("node", "anchor").alias("b"))
-            .agg(F.max("rank").alias("rank")))
+    anchors = members.join(ranks, "node").groupBy("band").agg(F.max(F.struct("rank", "node")).alias("top"))
+    best = members.join(anchors, "band").filter("node <> top.node").groupBy("node").agg(F.max("top").alias("top"))
+    return best.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
+
+
+def _apart(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int, store: TableStore) -> DataFrame:
+    """All pairs (a < b) that share a band, are in different components and may be near-duplicates.
+
+    Left out are only pairs whose sizes or parity bits show that they differ in too many shingles."""
+    placed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    # Within a band's largest component nothing is compared, so only the other classes look for partners.
+    largest = (placed.groupBy("band", "component").count().groupBy("band")
+               .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
+               .filter("parts > 1").select("band", F.col("top.component").alias("largest")))
+    words = [F.get("parity", F.lit(i)).alias(f"_p{i}") for i in range(PARITY)]
+    store.overwrite(placed.join(largest, "band").select("band", "node", "component", (F.col("component") == F.col("largest")).alias("main"))
+                    .join(sets.select("node", "size", *words), "node"), "split")
+    x, y = store.read("split").filter("NOT main").alias("x"), store.read("split").alias("y")
+    most = (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    bits = [F.bit_count(F.col(f"x._p{i}").bitwiseXOR(F.col(f"y._p{i}"))) for i in range(PARITY)]
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                   & (F.col("y.main") | (F.col("x.node") < F.col("y.node")))
+                   & (F.abs(F.col("x.size") - F.col("y.size")) * (100 + percent) <= most)
+                   & (sum(bits[1:], bits[0]) * (100 + percent) <= most))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -186,22 +211,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     sketches = store.read("sketches")
     worded = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = worded.groupBy("same").agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands"))
-    store.overwrite(_candidates(classes, store), "pairs")
-    pairs = store.read("pairs")
+    members = classes.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    store.overwrite(members.join(sizes, "band"), "members")
+    members = store.read("members")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
     store.overwrite(_likely(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                    .select(F.col("doc_id").alias("node"), F.arrow_udf(by_slices(_shingles), "binary")("text").alias("shingles")), "sets")
+                    .select(F.col("doc_id").alias("node"), F.arrow_udf(by_slices(_shingles), "shingles binary, size long, parity array<long>")("text").alias("_s"))
+                    .select("node", "_s.*"), "sets")
     sets = store.read("sets")
 
-    # Most classes link with their best anchor; only pairs still apart after that are compared too.
-    ends = pairs.select("a", "b", "rank", F.explode(F.array("a", "b")).alias("node"))
-    best = ends.groupBy("node").agg(F.max(F.struct("rank", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
-    store.overwrite(_linked(best, sets, percent), "links")
+    store.overwrite(_linked(_anchored(members), sets, percent), "links")
     first = components(store.read("links"), store, "first")
-    apart = (pairs.join(first.toDF("a", "_ca"), "a", "left").join(first.toDF("b", "_cb"), "b", "left")
-             .filter(~F.coalesce(F.col("_ca") == F.col("_cb"), F.lit(False))))
-    store.overwrite(apart.select("a", "b"), "apart")
+    store.overwrite(_apart(members, first, sets, percent, store), "apart")
     apart = store.read("apart")
     left = _likely(sets, apart.select(F.explode(F.array("a", "b")).alias("node")), "node")
     store.append(_linked(apart, left, percent), "links")

@@ -113,6 +113,17 @@ def test_near_duplicates_equal_brute_force(spark, edits):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_duplicates_without_a_common_original(spark):
+    """Each text lacks other parts of a pool, so a text is like a few others and just unlike the rest."""
+    rng = random.Random(2)
+    parts = [" ".join(f"w{rng.random()}" for _ in range(15)) for _ in range(40)]
+    texts = [" ".join(parts[i] for i in sorted(rng.sample(range(40), 32))) for _ in range(200)]
+    want = _components(texts)
+    assert len({root for _, root in want}) == 149
+    rows = near_duplicates.near_duplicates(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == want
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(empty).count() == 0
