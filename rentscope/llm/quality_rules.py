@@ -91,9 +91,9 @@ def flag_outliers(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), hal
                   least_rows: int = 200, confidence: float = 0.99999, store: TableStore | None = None) -> DataFrame:
     """``docs`` without its text, with the struct ``statistics``, ``distance`` and ``outlier``.
 
-    ``half`` is the share of a group's rows that the fit rests on. A group with fewer than
-    ``least_rows`` joins those that share its first column of ``by``, and if they are still few, all
-    rows; null is a value like any other. Null and empty texts have all counts 0. ``distance`` is in
+    ``half`` is the share of a group's rows that the fit rests on; it takes ``steps`` steps, at least 1. A group with fewer than
+    ``least_rows`` is judged by the fit of all rows that share its first column of ``by``, and if they
+    are still few, by that of all rows; null is a value like any other. Null and empty texts have all counts 0. ``distance`` is in
     units at which ``confidence`` of ordinary rows stay under 1; above it a row is an outlier. Every
     row gives one row, and columns with the names of results are replaced."""
     store = store or TableStore.scratch(docs.sparkSession, "quality-rules")
@@ -106,19 +106,26 @@ def flag_outliers(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), hal
     fine = rows.groupBy("_fine", "_coarse").count()
     coarse = fine.groupBy("_coarse").agg(F.sum("count").alias("_n"))
     groups = fine.join(coarse, "_coarse").select(
-        "_fine", F.when(F.col("count") >= least_rows, F.col("_fine")).when(F.col("_n") >= least_rows, F.col("_coarse"))
+        "_fine", "_coarse", F.when(F.col("count") >= least_rows, F.col("_fine")).when(F.col("_n") >= least_rows, F.col("_coarse"))
         .otherwise("").alias("_group"))
-    store.overwrite(rows.join(groups, "_fine").drop("_fine", "_coarse"), "grouped")
+    store.overwrite(groups, "groups")
+    groups = store.read("groups")
+    # A row counts in every fit that it belongs to and that some group is judged by, not only in its own group's.
+    fits = (groups.select("_fine", F.explode(F.array_distinct(F.array("_fine", "_coarse", F.lit("")))).alias("_fit"))
+            .join(groups.select(F.col("_group").alias("_fit")).distinct(), "_fit").groupBy("_fine").agg(F.collect_list("_fit").alias("_fits")))
+    store.overwrite(rows.drop("_coarse").join(groups.select("_fine", "_group").join(fits, "_fine"), "_fine").drop("_fine"), "grouped")
     rows = store.read("grouped")
+    fitted = rows.select(F.explode("_fits").alias("_group"), *_X)
 
-    middle = rows.groupBy("_group").agg(*(F.percentile_approx(x, 0.5).alias(f"m{x}") for x in _X))
+    middle = fitted.groupBy("_group").agg(*(F.percentile_approx(x, 0.5).alias(f"m{x}") for x in _X))
     off = [F.abs(F.col(x) - F.col(f"m{x}")) / FLOOR**0.5 for x in _X]
-    near = rows.join(middle, "_group").withColumn("_d", sum(off[1:], off[0]))
+    near = fitted.join(middle, "_group").withColumn("_d", sum(off[1:], off[0]))
     for step in range(steps):
         edge = near.groupBy("_group").agg(F.percentile_approx("_d", half).alias("_edge"))
         store.overwrite(_fitted(near.join(edge, "_group").filter("_d <= _edge")), f"fit-{step}")
-        near = _distance(rows, store.read(f"fit-{step}"))
+        near = _distance(fitted, store.read(f"fit-{step}"))
     # The kept half is narrower than the whole; the median distance says by how much.
     scale = near.groupBy("_group").agg(F.greatest(F.lit(1.0), F.percentile_approx("_d", 0.5) / chi_square(0.5, DIMENSIONS)).alias("_scale"))
     distance = F.col("_d") / F.col("_scale") / chi_square(confidence, DIMENSIONS)
-    return near.join(scale, "_group").select("_rest.*", "statistics", distance.alias("distance"), (distance > 1).alias("outlier"))
+    judged = _distance(rows, store.read(f"fit-{steps - 1}"))
+    return judged.join(scale, "_group").select("_rest.*", "statistics", distance.alias("distance"), (distance > 1).alias("outlier"))

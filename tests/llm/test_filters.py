@@ -83,6 +83,17 @@ def test_rules_flag_what_is_unusual_in_a_group(spark):
     assert quality_rules.flag_outliers(docs).count() == docs.count()
 
 
+def test_rules_judge_small_groups_by_all_rows_of_their_language(spark):
+    """Symbol-laden texts, made up for the test, are alone in their source or language."""
+    texts = invented(302, length=200)
+    junk = " ".join(w + "***" for w in texts[0].split())
+    rows = [(i, t, "xx", "large") for i, t in enumerate(texts[:300])]
+    rows += [(300, junk, "xx", "rare"), (301, texts[300], "xx", "usual"), (302, junk, "yy", "large"), (303, texts[301], "zz", "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.outlier for r in quality_rules.flag_outliers(docs).collect()}
+    assert len(found) == 304 and [found[i] for i in range(300, 304)] == [True, False, True, False]
+
+
 def _components(texts):
     """Brute force over all pairs."""
     sets = []
