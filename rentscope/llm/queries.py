@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from rentscope.llm import (
     fingerprints,
+    importance_sampling,
     language,
     license_scan,
     near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sharding,
     token_store,
     word_table,
@@ -159,3 +161,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(word_table.decode_ids(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much it resembles the ``benchmark`` texts, and its place among the quarter drawn by that."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet").select("text")
+    return importance_sampling.importance_sample(_documents(spark, data_dir), target).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+#: Secrets whose places are also counted apart.
+BASE_SECRETS = ("assign", "access", "hex")
+
+
+def secret_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: number of secrets of the three base kinds, a checksum of their places, and all places."""
+    ledger = secret_scan.SecretLedger(TableStore.scratch(spark, "secrets"))
+    found = ledger.scan(_documents(spark, data_dir).select("doc_id", "text"))
+
+    def places(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(places(of(*BASE_SECRETS)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
