@@ -43,3 +43,18 @@ def whole_number(c: Column | str) -> Column:
     text = strip_whitespace(_col(c).cast("string"))
     exact = text.try_cast(_EXACT)
     return F.when(is_plain_decimal(text), F.round(exact, 0).try_cast("bigint"))
+
+
+def plain_decimal(c: Column | str) -> Column:
+    """A number's text as its shortest decimal, without exponent: 1.0E-7 to 0.0000001, 100.0 to 100."""
+    text = _col(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+
+    digits, power = F.concat(part(2), F.regexp_replace(part(3), r"0+$", "")), part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.when(F.length(digits) <= power + 1, F.rpad(digits, power + 1, F.lit("0"))).otherwise(
+        F.concat(F.left(digits, power + 1), F.lit("."), F.substr(digits, power + 2)))
+    short = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(F.contains(text, F.lit("E")), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(short)
