@@ -7,9 +7,12 @@ it lies under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,6 +40,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def literal_path(path: str) -> str:
+    """``path`` as Spark's readers take it: they read names with brackets, stars and the like as patterns."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def list_files(spark: SparkSession, root: str, folders_at_once: int = 32) -> DataFrame:
+    """Every file below ``root`` at any depth: path below the root, length and modification_time.
+
+    Works on any file system that Spark can read. Folders are listed side by side, as remote stores
+    answer slowly. Names that Spark's own readers skip (``_`` and ``.``) are listed too. A missing
+    folder is an error, an empty one gives no rows. The list is file metadata, held by the caller as
+    Spark holds that of any table it reads."""
+    fs, top = _hadoop_path(spark, root)
+    if not fs.exists(top):
+        raise FileNotFoundError(f"no such folder: {root}")
+    top = fs.getFileStatus(top).getPath()
+    skipped = len(top.toUri().getPath().rstrip("/")) + 1
+
+    def listed(folder) -> list[tuple[object, tuple | None]]:
+        # A folder comes back as itself, a file as its row.
+        return [(s.getPath(), None if s.isDirectory() else (s.getPath().toUri().getPath()[skipped:], s.getLen(), s.getModificationTime()))
+                for s in fs.listStatus(folder)]
+
+    files, folders = [], [top]
+    with ThreadPoolExecutor(folders_at_once) as pool:
+        while folders:
+            found = [entry for entries in pool.map(listed, folders) for entry in entries]
+            folders = [path for path, row in found if row is None]
+            files += [row for _, row in found if row is not None]
+    rows = spark.createDataFrame(files, "path string, length bigint, _millis bigint")
+    return rows.select("path", "length", F.timestamp_millis("_millis").alias("modification_time"))
+
+
 class TableStore:
     """A set of named Parquet tables under ``root``.
 
