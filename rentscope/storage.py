@@ -45,6 +45,23 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def is_skipped(path: str) -> bool:
+    """Whether Spark's readers pass over a file for its name, even when it is asked for."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """``path`` for Spark's readers; a file that they would skip is first copied to the shared folder."""
+    if not is_skipped(path):
+        return literal_path(path)
+    fs, source = _hadoop_path(spark, path)
+    copied = f"{shared_dir(spark)}/copied-{uuid.uuid4().hex[:12]}.parquet"
+    to, target = _hadoop_path(spark, copied)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, source, to, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+    return copied
+
+
 def list_files(spark: SparkSession, root: str, folders_at_once: int = 32) -> DataFrame:
     """Every file below ``root`` at any depth: path below the root, length and modification_time.
 
