@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,32 @@ SENTENCE_PENALTY = 3.0
 FORCED_PENALTY = 200.0
 
 
-def _unpadded_starts(bounds: np.ndarray, window: int) -> dict[int, list[int]]:
-    """For each boundary, the earlier ones a power of two of tokens before it."""
-    found: dict[int, list[int]] = {}
-    size = 1
-    while size < window:
-        at = np.searchsorted(bounds, bounds - size)
-        for j in np.flatnonzero(bounds[at] == bounds - size).tolist():
-            found.setdefault(j, []).append(int(at[j]))
-        size *= 2
+def _marked(total: int, *places: np.ndarray) -> np.ndarray:
+    """Whether each position from 0 to ``total`` is among ``places``."""
+    found = np.zeros(total + 1, bool)
+    for some in places:
+        found[some] = True
     return found
 
 
+def _unpadded_starts(bounds: np.ndarray, window: int) -> tuple[list[int], list[int]]:
+    """For each boundary, the earlier ones a power of two of tokens before it.
+
+    Those of boundary j stand at ``first[j]`` to ``first[j + 1] - 1`` of the second list."""
+    index = np.full(int(bounds[-1]) + 1, -1)
+    index[bounds] = np.arange(len(bounds))
+    ends, starts = [], []
+    for size in (1 << np.arange(window.bit_length())).tolist():
+        if size < window:
+            j = np.searchsorted(bounds, size)
+            i = index[bounds[j:] - size]
+            ends.append(np.flatnonzero(i >= 0) + j)
+            starts.append(i[i >= 0])
+    order = np.argsort(every := np.concatenate(ends), kind="stable")
+    first = np.searchsorted(every[order], np.arange(len(bounds) + 1))
+    return first.tolist(), np.concatenate(starts)[order].tolist()
+
+
 def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) -> np.ndarray:
     """Token positions where sequences of at most ``window`` tokens begin, with the final end last.
 
@@ -44,18 +59,16 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     total = int(doc_ends[-1]) if len(doc_ends) else 0
     if not total:
         return np.zeros(1, np.int64)
-    bounds = np.unique(np.concatenate([[0], doc_ends, sentence_ends]))
-    gaps = np.diff(bounds)
-    long = np.flatnonzero(gaps > window // 2)
-    forced = [np.arange(bounds[k] + window // 8, bounds[k + 1], window // 8 or 1) for k in long]
-    bounds = np.unique(np.concatenate([bounds, *forced])).astype(np.int64)
-    penalty = np.full(len(bounds), FORCED_PENALTY)
-    penalty[np.isin(bounds, sentence_ends)] = SENTENCE_PENALTY
-    penalty[np.isin(bounds, doc_ends)] = 0.0
-
-    exact = _unpadded_starts(bounds, window)
-    at, cost = bounds.tolist(), (penalty + window - bounds).tolist()
-    penalties = penalty.tolist()
+    document, sentence = _marked(total, doc_ends), _marked(total, sentence_ends)
+    bounds = np.flatnonzero(_marked(total, np.zeros(1, np.int64), doc_ends, sentence_ends))
+    long = np.flatnonzero(np.diff(bounds) > window // 2)
+    if len(long):
+        forced = [np.arange(bounds[k] + window // 8, bounds[k + 1], window // 8 or 1) for k in long]
+        bounds = np.flatnonzero(_marked(total, bounds, *forced))
+    penalty = np.where(document[bounds], 0.0, np.where(sentence[bounds], SENTENCE_PENALTY, FORCED_PENALTY))
+
+    first, starts = _unpadded_starts(bounds, window)
+    at, cost, penalties = bounds.tolist(), (penalty + window - bounds).tolist(), penalty.tolist()
     best, came, queue = [0.0] * len(at), [0] * len(at), deque([(0.0, 0, 0)])  # (cost + position, position, index)
     for j in range(1, len(at)):
         here = at[j]
@@ -63,8 +76,8 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
             queue.popleft()
         key, _, i = queue[0]
         least = key + cost[j]
-        if j in exact:
-            for k in exact[j]:
+        if first[j] != first[j + 1]:
+            for k in starts[first[j]:first[j + 1]]:
                 if best[k] + penalties[j] < least:
                     least, i = best[k] + penalties[j], k
         best[j], came[j] = least, i
@@ -79,13 +92,49 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     return np.array(cuts[::-1], np.int64)
 
 
-def _pieces(lengths: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches between document and sequence boundaries: (document, sequence, first token, length)."""
-    ends = np.cumsum(lengths)
-    edges = np.unique(np.concatenate([cuts, ends]))
-    starts = edges[:-1]
-    return (np.searchsorted(ends, starts, side="right"), np.searchsorted(cuts, starts, side="right") - 1,
-            starts, np.diff(edges))
+#: Sequences that wait for the texts to come. The choice of a cut hardly depends on texts further on.
+HELD_BACK = 16
+
+
+@dataclass
+class _Stream:
+    """Texts that are not packed yet, or only in part: their remaining ids and where those came from."""
+
+    doc_ids: pa.Array
+    done: np.ndarray  # ids of each text that are packed already
+    lengths: np.ndarray  # ids that remain
+    ids: np.ndarray
+    sentence_ends: np.ndarray
+
+    def followed_by(self, other: _Stream) -> _Stream:
+        return _Stream(pa.concat_arrays([self.doc_ids, other.doc_ids]), np.concatenate([self.done, other.done]),
+                       np.concatenate([self.lengths, other.lengths]), np.concatenate([self.ids, other.ids]),
+                       np.concatenate([self.sentence_ends, other.sentence_ends + len(self.ids)]))
+
+    def after(self, cut: int) -> _Stream:
+        ends = np.cumsum(self.lengths)
+        first = int(np.searchsorted(ends, cut, side="right"))
+        done, lengths = self.done[first:].copy(), self.lengths[first:].copy()
+        if len(lengths):
+            begun = cut - int(ends[first] - self.lengths[first])
+            done[0] += begun
+            lengths[0] -= begun
+        return _Stream(self.doc_ids.slice(first), done, lengths, self.ids[cut:], self.sentence_ends[self.sentence_ends > cut] - cut)
+
+    def pieces(self, cuts: np.ndarray, sequence: int) -> pa.RecordBatch:
+        """The stretches between ends of texts and ``cuts``, up to the last cut."""
+        ends = np.cumsum(self.lengths)
+        last = int(cuts[-1])
+        edges = np.flatnonzero(_marked(last, cuts, ends[ends <= last]))
+        start = edges[:-1]
+        doc, seq = np.searchsorted(ends, start, side="right"), np.searchsorted(cuts, start, side="right") - 1
+        raw = pa.py_buffer(np.ascontiguousarray(self.ids[:last], "<u4"))
+        offsets = pa.py_buffer((edges * 4).astype("<i4"))
+        return pa.RecordBatch.from_arrays([
+            self.doc_ids.take(pa.array(doc)), pa.array(start - (ends - self.lengths)[doc] + self.done[doc]), pa.array(np.diff(edges)),
+            pa.Array.from_buffers(pa.binary(), len(start), [None, offsets, raw]), pa.array((self.done + self.lengths)[doc]),
+            pa.array(seq + sequence), pa.array(start - cuts[seq]),
+        ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
 def _packer(tokenizer: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -94,22 +143,21 @@ def _packer(tokenizer: str, window: int, end_id: int) -> Callable[[Iterator[pa.R
 
         encode = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33  # ids of different tasks never meet
+        waiting = None
         for batch in slices(batches):
             ids, lengths, sentence_ends = encode.encode_texts(batch.column("text"))
             # Each document's end id moves the later positions on by one.
             before = np.searchsorted(np.cumsum(lengths), sentence_ends, side="left")
             ids, lengths = with_end_ids(ids, lengths, end_id)
-            ends = np.cumsum(lengths)
-            cuts = choose_cuts(ends, sentence_ends + before, window)
-            doc, seq, start, size = _pieces(lengths, cuts)
-            raw = pa.py_buffer(np.ascontiguousarray(ids, "<u4"))
-            offsets = pa.py_buffer(np.append(start, ends[-1:]).astype("<i4") * 4)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(doc)), pa.array(start - (ends - lengths)[doc]), pa.array(size),
-                pa.Array.from_buffers(pa.binary(), len(start), [None, offsets, raw]), pa.array(lengths[doc]),
-                pa.array(seq + sequence), pa.array(start - cuts[seq]),
-            ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-            sequence += len(cuts) - 1
+            new = _Stream(batch.column("doc_id"), np.zeros(len(lengths), np.int64), lengths, ids, sentence_ends + before)
+            waiting = waiting.followed_by(new) if waiting else new
+            cuts = choose_cuts(np.cumsum(waiting.lengths), waiting.sentence_ends, window)[:-HELD_BACK]
+            if len(cuts) > 1:
+                yield waiting.pieces(cuts, sequence)
+                sequence += len(cuts) - 1
+                waiting = waiting.after(int(cuts[-1]))
+        if waiting and len(waiting.ids):
+            yield waiting.pieces(choose_cuts(np.cumsum(waiting.lengths), waiting.sentence_ends, window), sequence)
 
     return pack
 

@@ -64,42 +64,45 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size()
         self.pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self._ends = np.array([p.endswith("</w>") for p in self.pieces])
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, runs: list[str]) -> None:
-        for run, coded in zip(runs, self.tokenizer.encode_batch_fast(runs, add_special_tokens=False), strict=True):
-            self._known[run] = np.array(coded.ids, np.uint32).tobytes()
-
-    def _learn_letters(self, runs: list[str]) -> None:
-        """One call for many runs of letters, told apart by the pieces that end a word."""
-        for i in range(0, len(runs), 500):
-            some = runs[i:i + 500]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(self._ends[ids]) + 1
-            if len(cuts) != len(some):  # a letter that the vocabulary's own rules split
-                self._learn(some)
-                continue
-            raw, at = ids.tobytes(), 0
-            for run, cut in zip(some, (cuts * 4).tolist(), strict=True):
-                self._known[run] = raw[at:cut]
-                at = cut
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known runs side by side with the number of their ids, which stand one after another in ``_ids``."""
+        self._runs, self._counts, self._ids = pa.array([""]), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _one_by_one(self, runs: list[str]) -> tuple[list[int], list[int]]:
+        coded = [c.ids for c in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        return list(itertools.chain.from_iterable(coded)), list(map(len, coded))
+
+    def _together(self, runs: list[str]) -> tuple[list[int], np.ndarray | list[int]]:
+        """Ids and their numbers for runs of letters, from one call, told apart by the pieces that end a word."""
+        ids = self.tokenizer.encode(" ".join(runs), add_special_tokens=False).ids
+        cuts = np.flatnonzero(self._ends[ids]) + 1
+        # A letter that the vocabulary's own rules split makes for more ends than runs.
+        return (ids, np.diff(cuts, prepend=0)) if len(cuts) == len(runs) else self._one_by_one(runs)
+
+    def _learn(self, runs: pa.Array) -> None:
+        letters = pc.utf8_is_alpha(runs)
+        plain, other = runs.filter(letters), runs.filter(pc.invert(letters))
+        found = [self._together(plain.slice(i, 500).to_pylist()) for i in range(0, len(plain), 500)]
+        if len(other):
+            found.append(self._one_by_one(other.to_pylist()))
+        self._runs = pa.concat_arrays([self._runs, plain, other])
+        self._ids = np.concatenate([self._ids, *(np.array(ids, np.uint32) for ids, _ in found)])
+        self._counts = np.concatenate([self._counts, *(np.array(counts, np.int64) for _, counts in found)])
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the runs that ``words`` consist of: (all ids, ids per run, each word's two runs)."""
-        if len(self._known) > _REMEMBERED:
-            self._known = {"": b""}
+        """Ids of the runs that ``words`` consist of: (ids of all known runs, ids per run, each word's two runs)."""
+        if len(self._runs) > _REMEMBERED:
+            self._forget()
         parts = pc.extract_regex(words, _PLAIN)
-        odd = pc.is_null(parts)
-        first = pc.if_else(odd, words, pc.utf8_lower(pc.struct_field(parts, "letters")))
-        second = pc.fill_null(pc.struct_field(parts, "marks"), "")
-        coded = pa.concat_arrays([first, second]).dictionary_encode()
-        runs, known = coded.dictionary.to_pylist(), self._known
-        new = [run for run in runs if run not in known]
-        self._learn_letters([run for run in new if run.isalpha()])
-        self._learn([run for run in new if not run.isalpha()])
-        ids = [known[run] for run in runs]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        return np.frombuffer(b"".join(ids), np.uint32), counts, coded.indices.to_numpy().reshape(2, -1).T
+        first = pc.if_else(pc.is_null(parts), words, pc.utf8_lower(pc.struct_field(parts, "letters")))
+        runs = pa.concat_arrays([first, pc.fill_null(pc.struct_field(parts, "marks"), "")])
+        at = pc.index_in(runs, value_set=self._runs)
+        if at.null_count:
+            self._learn(pc.unique(runs.filter(pc.is_null(at))))
+            at = pc.index_in(runs, value_set=self._runs)
+        return self._ids, self._counts, at.to_numpy().reshape(2, -1).T
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all ``texts`` in one array, ids per text, and where sentences end.
