@@ -1,13 +1,15 @@
 """Tokenizing a corpus through a table of its distinct words, and back.
 
-A corpus has far fewer distinct words than words. Each task splits its texts into blocks and writes
-them as positions in the block's own word list. The lists are dealt out by word, so each distinct
-word reaches one task, which encodes it once however many blocks have it. The ids then go back to
-the blocks and are joined in by position. Only word lists and positions cross the network.
+A corpus has far fewer distinct words than words. Each task splits its texts into blocks and sorts
+the distinct words of a block. The sorted lists are dealt out by word, so each distinct word reaches
+one task, which encodes it once however many blocks have it. The ids then go back to the blocks,
+where the texts stand as positions in the block's list, and are joined in by position. Texts are
+split twice, once for the lists and once for the positions, which is cheaper than keeping both.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rentscope.llm.token_ids import bound_batches, by_slices, encoder, ragged, slices, split_words
-from rentscope.storage import TableStore
 
 #: Words of a block, which bounds what a task holds when the ids come back.
 BLOCK_WORDS = 4_000_000
@@ -35,54 +36,89 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
 
-def _splitter(parts: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def word_rows(block: str, known: dict[str, int]) -> Iterator[pa.RecordBatch]:
-        words = pa.array(known, pa.string())
-        part = pd.util.hash_array(np.array(list(known), dtype=object), categorize=False) % np.uint64(parts)
-        order = np.argsort(part, kind="stable").astype(np.int32)
-        ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
-        for k, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)):
-            if b > a:
-                yield pa.RecordBatch.from_pylist([{"block": block, "part": k, "words": words.take(pa.array(order[a:b])).to_pylist(),
-                                                   "codes": _packed(order[a:b])}], schema)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, list[tuple[pa.Array, np.ndarray, np.ndarray]]]]:
+    """A task's blocks: name, sorted distinct words, and slices of texts as (doc_ids, words per text, positions in the list)."""
+    from pyspark import TaskContext
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    def block(held: list) -> tuple:
+        words = pc.unique(pa.concat_arrays([some for *_, some in held]))
+        words = words.take(pc.sort_indices(words))
+        texts = [(ids, lengths, pc.index_in(some, value_set=words).to_numpy(zero_copy_only=False)[codes]) for ids, lengths, codes, some in held]
+        return f"{TaskContext.get().partitionId()}-{number}", words, texts
 
-        task, blocks, known, n_words = TaskContext.get().partitionId(), 0, {}, 0
-        for batch in slices(batches):
-            codes, lengths, words = split_words(batch.column("text"))
-            own = np.fromiter((known.setdefault(w, len(known)) for w in words.to_pylist()), np.int32, len(words))
-            yield pa.RecordBatch.from_pylist([{"block": f"{task}-{blocks}", "doc_ids": batch.column("doc_id").to_pylist(),
-                                               "lengths": lengths.tolist(), "codes": _packed(own[codes])}], schema)
-            n_words += len(codes)
-            if n_words >= BLOCK_WORDS:
-                yield from word_rows(f"{task}-{blocks}", known)
-                blocks, known, n_words = blocks + 1, {}, 0
-        yield from word_rows(f"{task}-{blocks}", known)
+    held, n_words, number = [], 0, 0
+    for batch in slices(batches):
+        codes, lengths, words = split_words(batch.column("text"))
+        held.append((batch.column("doc_id"), lengths, codes, words))
+        n_words += len(codes)
+        if n_words >= BLOCK_WORDS:
+            yield block(held)
+            held, n_words, number = [], 0, number + 1
+    if held:
+        yield block(held)
 
-    return split
+
+def _checksum(words: pa.Array) -> int:
+    return zlib.crc32("".join((str(len(words)), *words[::64].to_pylist())).encode())
+
+
+def _joined(words: pa.Array) -> bytes:
+    """Words, which hold no line ends, as one compressed text. Sorted ones share their beginnings."""
+    return pa.compress("\n".join(words.to_pylist()).encode(), "zstd", asbytes=True)
+
+
+def _word_lists(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's list, cut into ``parts`` by a hash of the word, with the words' places in the list."""
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, words, _ in _blocks(batches):
+            check = _checksum(words)
+            part = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable").astype(np.int32)
+            cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
+                places = order[cuts[k]:cuts[k + 1]]
+                chosen = words.take(pa.array(places))
+                yield pa.RecordBatch.from_pylist([{
+                    "part": k, "block": name, "check": check, "n_words": len(places), "size": sum(pc.binary_length(chosen).to_pylist()) + len(places) - 1,
+                    "words": _joined(chosen), "places": _packed(np.diff(places, prepend=0))}], _LISTS)
+
+    return lists
+
+
+_LISTS = pa.schema([("part", pa.int32()), ("block", pa.string()), ("check", pa.int64()), ("n_words", pa.int32()), ("size", pa.int64()),
+                    ("words", pa.binary()), ("places", pa.binary())])
+
+
+def _texts(schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The texts of each block as positions in its list."""
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, words, found in _blocks(batches):
+            check = _checksum(words)
+            for doc_ids, lengths, codes in found:
+                yield pa.RecordBatch.from_pylist([{"block": name, "check": check, "doc_ids": doc_ids.to_pylist(),
+                                                   "lengths": lengths.tolist(), "codes": _packed(codes)}], schema)
+
+    return texts
 
 
 def _word_encoder(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 8):
             # All blocks' lists together: a word that several blocks have is encoded once.
-            lists = batch.column("words")
-            sizes = pc.list_value_length(lists).to_numpy()
-            coded = lists.flatten().dictionary_encode()
+            lists = [pa.decompress(row["words"], row["size"], "zstd", asbytes=True).decode().split("\n") for row in batch.to_pylist()]
+            ends = np.cumsum(list(map(len, lists)))
+            coded = pa.concat_arrays([pa.array(words, pa.string()) for words in lists]).dictionary_encode()
             ids, counts, runs = encoder(tokenizer).encode(coded.dictionary)
             runs = runs[coded.indices.to_numpy()]
             lengths = counts[runs]
             per_word = lengths.sum(axis=1)
             flat = ids[ragged((np.cumsum(counts) - counts)[runs.ravel()], lengths.ravel())]
             at = np.concatenate([[0], np.cumsum(per_word)])
-            ends = np.cumsum(sizes)
-            rows = [(flat[at[a]:at[b]].astype("<i4"), per_word[a:b]) for a, b in zip(ends - sizes, ends, strict=True)]
+            rows = [(flat[at[a]:at[b]].astype("<i4"), per_word[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("block"), batch.column("codes"), pa.array(sizes, pa.int32()), pa.array([_packed(x) for x, _ in rows], pa.binary()),
+                batch.column("block"), batch.column("check"), batch.column("places"), batch.column("n_words"), pa.array([_packed(x) for x, _ in rows], pa.binary()),
                 pa.array([_packed(n) for _, n in rows], pa.binary()), pa.array([len(x) for x, _ in rows], pa.int32())],
-                ["block", "codes", "n_words", "ids", "counts", "n_ids"])
+                ["block", "check", "places", "n_words", "ids", "counts", "n_ids"])
 
     return encode
 
@@ -91,10 +127,12 @@ def _join_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The texts of one block: each word's position gives way to its ids."""
     rows = words.to_pylist()
     total = sum(r["n_words"] for r in rows)
+    if rows and set(texts["check"].to_pylist()) != {r["check"] for r in rows}:
+        raise ValueError("the rows came in another order the second time; store the table before it is encoded")
     starts, counts, flat, before = np.zeros(total, np.int64), np.zeros(total, np.int64), [], 0
     for r in rows:
-        codes, n = _unpacked(r["codes"], r["n_words"]), _unpacked(r["counts"], r["n_words"]).astype(np.int64)
-        starts[codes], counts[codes] = before + np.cumsum(n) - n, n
+        places, n = np.cumsum(_unpacked(r["places"], r["n_words"])), _unpacked(r["counts"], r["n_words"]).astype(np.int64)
+        starts[places], counts[places] = before + np.cumsum(n) - n, n
         flat.append(_unpacked(r["ids"], r["n_ids"]))
         before += r["n_ids"]
     ids = np.concatenate([*flat, np.zeros(0, "<i4")]).astype("<u4")
@@ -110,24 +148,22 @@ def _join_back(texts: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.chunked_array(docs, kind), "ids": pa.chunked_array(found, pa.binary())})
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, store: TableStore | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each row's whole ``text``.
 
     ``tokenizer`` is a word-level vocabulary file. A null or empty text has no ids, repeated rows are
-    encoded like any others, and other columns are ignored."""
+    encoded like any others, and other columns are ignored. ``docs`` is read twice and has to give the
+    same rows in the same order, as stored tables do; if a block's words differ, the run fails."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    spark = docs.sparkSession
-    store = store or TableStore.scratch(spark, "word-table")
     key = docs.schema["doc_id"].dataType
-    parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    schema = StructType.fromDDL("block string, part int, words array<string>, codes binary, lengths array<long>, "
-                                f"doc_ids array<{key.simpleString()}>")
-    store.overwrite(bound_batches(docs).select("doc_id", "text").mapInArrow(_splitter(parts, to_arrow_schema(schema)), schema), "split")
-    split = store.read("split")
-    words = (split.filter("part IS NOT NULL").select("part", "block", "words", "codes").repartition(parts, "part")
-             .mapInArrow(_word_encoder(tokenizer), "block string, codes binary, n_words int, ids binary, counts binary, n_ids int"))
-    texts = split.filter("part IS NULL").select("block", "doc_ids", "lengths", "codes")
+    parts = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    read = bound_batches(docs).select("doc_id", "text")
+    words = (read.mapInArrow(_word_lists(parts), "part int, block string, check long, n_words int, size long, words binary, places binary")
+             .repartition(parts, "part")
+             .mapInArrow(_word_encoder(tokenizer), "block string, check long, places binary, n_words int, ids binary, counts binary, n_ids int"))
+    schema = StructType.fromDDL(f"block string, check long, doc_ids array<{key.simpleString()}>, lengths array<long>, codes binary")
+    texts = read.mapInArrow(_texts(to_arrow_schema(schema)), schema)
     return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _join_back, StructType([StructField("doc_id", key), StructField("ids", BinaryType())]))
 
