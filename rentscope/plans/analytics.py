@@ -106,11 +106,15 @@ def rental_demand_frame(fact: DataFrame, suburbs: Sequence[str] | None = None) -
     return rows.withColumn("demand_ratio", _try_div(F.col("new_bonds"), F.col("total_bonds")))
 
 
+def suburb_rents(fact: DataFrame, quarter: str) -> DataFrame:
+    """Each suburb's overall median rent in a quarter: the mean of its distinct values."""
+    return (fact.where((F.col("quarter") == quarter) & (F.col("dwelling_scope") == "All") & F.col("median_rent").isNotNull())
+            .select("suburb", "median_rent").distinct()
+            .groupBy("suburb").agg(F.avg("median_rent").alias("rent")))
+
+
 def affordability_ranking_frame(fact: DataFrame, quarter: str = "2026-Q1", top: int = 10) -> DataFrame:
-    rows = computed_once(
-        fact.where((F.col("quarter") == quarter) & (F.col("dwelling_scope") == "All") & F.col("median_rent").isNotNull())
-        .select("suburb", "median_rent").distinct()
-        .groupBy("suburb").agg(F.avg("median_rent").alias("rent")))
+    rows = computed_once(suburb_rents(fact, quarter))
     # Top-k is the feature here: each list is a per-partition top-k merged on one task.
     cheapest = rows.orderBy(F.col("rent").asc(), F.col("suburb").asc()).limit(top)
     dearest = rows.orderBy(F.col("rent").desc(), F.col("suburb").asc()).limit(top)
@@ -421,11 +425,13 @@ SELECT sa2_area, occupation_group_code, occupation_group,
 FROM ({_OCCUPATION_GROUPS}) GROUP BY ALL
 """
 
-AFFORDABILITY_RANKING_SQL = f"""
-WITH r AS (
+AFFORDABILITY_RENTS_SQL = f"""
     SELECT suburb, avg(DISTINCT median_rent) AS rent FROM ({_DISTINCT_FACT})
     WHERE quarter = '2026-Q1' AND dwelling_scope = 'All' AND median_rent IS NOT NULL GROUP BY suburb
-)
+"""
+
+AFFORDABILITY_RANKING_SQL = f"""
+WITH r AS ({AFFORDABILITY_RENTS_SQL})
 SELECT * FROM (SELECT 'cheapest' AS direction, CAST(row_number() OVER (ORDER BY rent, suburb) AS INTEGER) AS rank,
                       suburb, rent FROM r) WHERE rank <= 10
 UNION ALL
