@@ -6,8 +6,10 @@ that agree in a band of coordinates are candidates, and every link is confirmed
 
 Equal sets are one class from the start. Each class is first compared with one anchor: the class of
 its bands that shares most bands with others, often the least edited copy of a text. That connects
-most copies. Then all classes that share a band and aren't connected yet are compared, so a group of
-copies costs little, and no candidate is left out. The links make the components.
+most copies. A class that is left over then meets one member of each of its bands' largest components,
+a different one in each band, which connects copies that differ too much from one anchor. Last, all
+classes that share a band and still aren't connected are compared, so a group of copies costs little,
+and no candidate is left out. The links make the components.
 """
 
 from __future__ import annotations
@@ -127,28 +129,46 @@ def _anchored(members: DataFrame) -> DataFrame:
     return best.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
 
 
-def _apart(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int, store: TableStore) -> DataFrame:
-    """All pairs (a < b) that share a band, are in different components and may be near-duplicates.
+def _split(members: DataFrame, found: DataFrame, sets: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """The classes of all bands whose classes are in different components, with sizes and parity bits.
 
-    Left out are only pairs whose sizes or parity bits show that they differ in too many shingles."""
+    ``main`` marks the band's largest component. Nothing is compared within it, so only the other
+    classes look for partners."""
     placed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    # Within a band's largest component nothing is compared, so only the other classes look for partners.
     largest = (placed.groupBy("band", "component").count().groupBy("band")
                .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
                .filter("parts > 1").select("band", F.col("top.component").alias("largest")))
     words = [F.get("parity", F.lit(i)).alias(f"_p{i}") for i in range(PARITY)]
     store.overwrite(placed.join(largest, "band").select("band", "node", "component", (F.col("component") == F.col("largest")).alias("main"))
-                    .join(sets.select("node", "size", *words), "node"), "split")
-    x, y = store.read("split").filter("NOT main").alias("x"), store.read("split").alias("y")
+                    .join(sets.select("node", "size", *words), "node"), name)
+    return store.read(name)
+
+
+def _candidates(x: DataFrame, y: DataFrame, percent: int, also: Column) -> DataFrame:
+    """Pairs (a < b) of an ``x`` and a ``y`` that share a band, are in different components and may be near-duplicates.
+
+    Left out are only pairs whose sizes or parity bits show that they differ in too many shingles."""
+    x, y = x.alias("x"), y.alias("y")
     most = (F.col("x.size") + F.col("y.size")) * (100 - percent)
     bits = [F.bit_count(F.col(f"x._p{i}").bitwiseXOR(F.col(f"y._p{i}"))) for i in range(PARITY)]
-    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                   & (F.col("y.main") | (F.col("x.node") < F.col("y.node")))
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & also
                    & (F.abs(F.col("x.size") - F.col("y.size")) * (100 + percent) <= most)
                    & (sum(bits[1:], bits[0]) * (100 + percent) <= most))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
+def _dealt(split: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each class outside a band's largest component with one member of that, another in each band."""
+    mixed = F.xxhash64("node", "band")
+    drawn = split.filter("main").groupBy("band").agg(F.min_by(F.struct(*(c for c in split.columns if c != "band")), mixed).alias("_y"))
+    return _candidates(split.filter("NOT main"), drawn.select("band", "_y.*"), percent, F.lit(True))
+
+
+def _apart(split: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes that share a band, aren't connected and may be near-duplicates."""
+    return _candidates(split.filter("NOT main"), split, percent, F.col("y.main") | (F.col("x.node") < F.col("y.node")))
+
+
 def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` may be in ``wanted``: all that are, and few others.
 
@@ -223,11 +243,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, store: TableStore | None
     sets = store.read("sets")
 
     store.overwrite(_linked(_anchored(members), sets, percent), "links")
-    first = components(store.read("links"), store, "first")
-    store.overwrite(_apart(members, first, sets, percent, store), "apart")
-    apart = store.read("apart")
-    left = _likely(sets, apart.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    store.append(_linked(apart, left, percent), "links")
+    for name, choose in (("dealt", _dealt), ("apart", _apart)):
+        found = components(store.read("links"), store, f"before-{name}")
+        store.overwrite(choose(_split(members, found, sets, store, f"{name}-split"), percent), name)
+        pairs = store.read(name)
+        wanted = _likely(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+        store.append(_linked(pairs, wanted, percent), "links")
     found = components(store.read("links"), store, "all")
 
     of_class = classes.select("same", "node").join(found, "node", "left").select(
