@@ -1,13 +1,16 @@
-"""Nearest suburbs that are cheaper, found through a grid instead of comparing all pairs.
+"""Nearest suburbs that are cheaper, found through grids instead of comparing all pairs.
 
 Points lie on a sphere inside a grid of cubes. All points within one cube's side of a point are in its
 own cube and the 26 around it, so a suburb that finds enough cheaper ones within that distance is
 done. The others try again with larger cubes, up to one that spans the whole sphere.
+
+A cheap suburb has few cheaper ones and would have to look far among many that are dearer. So suburbs
+are put in bands by their number of cheaper ones, each twice as wide as the one before. A band's grid
+holds only the cheapest suburbs, as many as its members can have cheaper ones, in cubes to match.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +22,8 @@ from rentscope.sources.raw import HousingSources
 from rentscope.storage import computed_once
 
 EARTH_KM = 6371.0
-#: Side of the first cubes, on a sphere of radius 1: about 6 km. Each pass takes cubes four times as wide.
-FIRST_SIDE = 0.001
+#: Bands with at most this many cheaper suburbs for each one wanted are compared without a grid.
+WHOLE = 8
 
 
 def distance_km(lon: Column, lat: Column, other_lon: Column, other_lat: Column) -> Column:
@@ -30,6 +33,25 @@ def distance_km(lon: Column, lat: Column, other_lon: Column, other_lat: Column)
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
 
 
+def _with_bands(places: DataFrame, k: int) -> DataFrame:
+    """``places`` with ``_band``, for the suburbs cheaper than it, and ``_from``, the first band whose grid holds it.
+
+    The grid of band b has the cheapest suburbs, 2^b * k at most, and all of a rent or none."""
+    rents = places.select("suburb", "rent").distinct().groupBy("rent").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per distinct rent, summed up in two steps so that no task takes them all.
+    ranges = computed_once(rents.repartitionByRange("rent").withColumn("_part", F.spark_partition_id()))
+    before = ranges.groupBy("_part").agg(F.sum("_n").alias("_sum"))
+    before = before.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_before"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part").orderBy("rent"))
+    counted = ranges.join(F.broadcast(before), "_part").select("rent", "_n", upto.alias("_upto"))
+
+    def band(count: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(count / k)), F.lit(0)).cast("int")
+
+    cheaper = F.col("_upto") - F.col("_n")
+    return places.join(counted.select("rent", F.when(cheaper > 0, band(cheaper)).alias("_band"), band(F.col("_upto")).alias("_from")), "rent")
+
+
 def nearest_cheaper(places: DataFrame, k: int = 5) -> DataFrame:
     """For each suburb of ``places`` (suburb, rent, longitude, latitude) the ``k`` nearest with a lower rent.
 
@@ -38,28 +60,35 @@ def nearest_cheaper(places: DataFrame, k: int = 5) -> DataFrame:
     lon, lat = F.radians("longitude"), F.radians("latitude")
     places = computed_once(places.dropna().distinct().withColumns(
         {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}))
-    open_ones, done, side = places, [], FIRST_SIDE
+    places = computed_once(_with_bands(places, k))
+    # The middle nine tenths of the points show how densely they lie; a few far ones don't count.
+    spans = places.agg(F.max("_band"), *(F.percentile_approx(f"_{a}", [0.05, 0.95]) for a in "xyz")).first()
+    last_band, area = spans[0] or 0, sum((high - low) ** 2 for low, high in (s or (0, 0) for s in spans[1:]))
+    first_side = F.when(F.pow(F.lit(2.0), "_band") <= WHOLE, 2.0).otherwise(
+        F.greatest(F.sqrt(F.lit(2.0 * area) / F.pow(F.lit(2.0), "_band")), F.lit(1e-7)))
+    others = places.withColumn("_band", F.explode(F.sequence("_from", F.greatest("_from", F.lit(last_band))))).select(
+        "_band", "_x", "_y", "_z", F.col("suburb").alias("alternative"), F.col("rent").alias("alternative_rent"),
+        F.col("longitude").alias("_lon"), F.col("latitude").alias("_lat"))
+    open_ones, done, wider = places.where("_band IS NOT NULL").drop("_from"), [], 1
     while True:
+        side = F.least(first_side * wider, F.lit(2.0))
         cube = {f"_c{a}": F.floor(F.col(f"_{a}") / side) for a in "xyz"}
         around = open_ones.withColumns(cube)
         for c in cube:
             around = around.withColumn(c, F.explode(F.array(*(F.col(c) + i for i in (-1, 0, 1)))))
-        others = places.withColumns(cube).select(
-            *cube, F.col("suburb").alias("alternative"), F.col("rent").alias("alternative_rent"), F.col("longitude").alias("_lon"), F.col("latitude").alias("_lat"))
-        pairs = (around.join(others, list(cube)).where("alternative_rent < rent")
-                 .groupBy("suburb", "alternative", "rent", "alternative_rent")
+        pairs = (around.drop("_x", "_y", "_z").join(others.withColumns(cube).drop("_x", "_y", "_z"), ["_band", *cube])
+                 .where("alternative_rent < rent").groupBy("_band", "suburb", "alternative", "rent", "alternative_rent")
                  .agg(F.min(distance_km(F.col("longitude"), F.col("latitude"), F.col("_lon"), F.col("_lat"))).alias("distance_km")))
-        last = side >= 2
-        if not last:  # what lies further than a side may have nearer rivals outside these cubes
-            pairs = pairs.where(F.col("distance_km") < 2 * EARTH_KM * math.asin(side / 2) * (1 - 1e-9))
+        # What lies further than a side may have nearer rivals outside these cubes, unless they span the sphere.
+        pairs = pairs.where((side >= 2) | (F.col("distance_km") < 2 * EARTH_KM * F.asin(side / 2) * (1 - 1e-9)))
         rank = F.row_number().over(Window.partitionBy("suburb").orderBy("distance_km", "alternative"))
-        found = computed_once(pairs.withColumn("near_rank", rank).where(F.col("near_rank") <= k))
-        full = found.where(F.col("near_rank") == k).select("suburb")
-        done.append(found if last else found.join(full, "suburb", "left_semi"))
-        open_ones = computed_once(open_ones.join(full, "suburb", "left_anti"))
-        if last or open_ones.isEmpty():
+        found = computed_once(pairs.withColumn("near_rank", rank).where(F.col("near_rank") <= k).withColumn("_last", side >= 2))
+        full = found.where((F.col("near_rank") == k) | F.col("_last")).select("suburb").distinct()
+        done.append(found.join(full, "suburb", "left_semi"))
+        open_ones = computed_once(open_ones.where(side < 2).join(full, "suburb", "left_anti"))
+        if open_ones.isEmpty():
             break
-        side *= 4
+        wider *= 4
     return reduce(DataFrame.unionByName, done).select(
         "suburb", F.col("near_rank").cast("int").alias("near_rank"), "alternative", "distance_km", "rent", "alternative_rent")
 

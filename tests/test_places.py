@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rentscope.operators.names import closest_names
 from rentscope.operators.regions import points_in_regions
 from rentscope.operators.statistics import exact_median
+from rentscope.plans.nearby import EARTH_KM, _with_bands, nearest_cheaper
 from rentscope.plans.places import region_rents, rental_yields
 
 
@@ -110,3 +112,30 @@ def test_a_release_brings_all_its_new_quarters(spark, tmp_path, scratch):
     with pytest.raises(SchemaDriftError):  # the release of the quarter before lacks what is stored
         take_in_release(sheets, points, scratch)
     assert "SEP_2026" in scratch.read("sub_rents").columns
+
+
+def test_many_suburbs_at_the_lowest_rents_find_their_nearest_cheaper_ones(spark):
+    rng = random.Random(5)
+    # Made-up suburbs: three cheapest, 150 that share the next rent, others in a town and far off.
+    rents = [100.0 + i for i in range(3)] + [110.0] * 150 + [float(rng.randrange(120, 400, 5)) for _ in range(250)]
+    rows = [(f"s{i:03d}", rent, 153 + rng.gauss(0, 0.02 if i % 5 else 3), -27 + rng.gauss(0, 0.02 if i % 5 else 3))
+            for i, rent in enumerate(rents)]
+    rows += [("s200", rents[200], -60.0, 40.0), ("none", None, 153.0, -27.0), ("nowhere", 120.0, None, None)]
+
+    def km(a, b):
+        lon, lat, lon2, lat2 = map(math.radians, (*a[2:], *b[2:]))
+        part = math.sin((lat2 - lat) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon2 - lon) / 2) ** 2
+        return 2 * EARTH_KM * math.asin(math.sqrt(part))
+
+    known, expected = [r for r in rows if None not in r], {}
+    for a in known:
+        for b in known:
+            if b[1] < a[1]:
+                near = expected.setdefault(a[0], {})
+                near[b[0]] = min(near.get(b[0], math.inf), km(a, b))
+    expected = {(s, i): other for s, near in expected.items() for i, other in enumerate(sorted(near, key=lambda o: (near[o], o))[:4], 1)}
+    places = spark.createDataFrame(rows, "suburb string, rent double, longitude double, latitude double")
+    assert {(r["suburb"], r["near_rank"]): r["alternative"] for r in nearest_cheaper(places, 4).collect()} == expected
+    # The 150 are compared with the three alone, not with each other.
+    bands = {r["suburb"]: r for r in _with_bands(places.dropna(), 4).collect()}
+    assert {s for s, r in bands.items() if r["_from"] <= bands["s100"]["_band"]} == {"s000", "s001", "s002"}
