@@ -49,3 +49,12 @@ def test_questions_read_only_needed_columns(spark, data_root):
     plan = _plan(analytics.top_occupations(spark, os.path.join(data_root, "sf0.001")))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "sa3_name" not in scan.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("build", [
+    lambda s, d: marts.housing_fact_frame(HousingSources.load(s, d)),
+    audits.housing_fact_grain_check,
+])
+def test_sheets_are_shuffled_as_wide_rows_only(spark, data_root, build):
+    shuffles = [line for line in _plan(build(spark, os.path.join(data_root, "odd"))).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "quarter" in line]
