@@ -22,7 +22,7 @@ from rentscope.functions import (
     quarter_start_date,
 )
 from rentscope.operators.joins import key_counts, match_list
-from rentscope.operators.reshape import repeat_rows, unpivot_keep_nulls
+from rentscope.operators.reshape import repeat_rows, series_partitions, unpivot_in_place, unpivot_keep_nulls
 from rentscope.plans.marts import HOUSING_FACT_SQL, SUBURB_DIM_SQL, housing_fact_frame, suburb_dim_frame
 from rentscope.plans.staging import (
     DEFAULT_RULES,
@@ -150,8 +150,9 @@ def revised_quarter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet, series whose repeated loads disagree on a quarter's value."""
     parts = []
     for name, df in _sheets(spark, data_dir).items():
-        periods = period_columns(df.columns)
-        long = unpivot_keep_nulls(df, ["suburb", "dwelling"], periods, "quarter", "value")
+        periods = {c: F.lit(c) for c in period_columns(df.columns)}
+        series = df.repartition(series_partitions(df), "suburb", "dwelling")
+        long = unpivot_in_place(series, ["suburb", "dwelling"], periods, "quarter", "value")
         per_cell = (long.where(F.col("value").isNotNull())
                     .groupBy("suburb", "dwelling", "quarter")
                     .agg(F.count_distinct("value").alias("n_values"), F.min("value").alias("min_value"),

@@ -54,6 +54,7 @@ def test_questions_read_only_needed_columns(spark, data_root):
 @pytest.mark.parametrize("build", [
     lambda s, d: marts.housing_fact_frame(HousingSources.load(s, d)),
     audits.housing_fact_grain_check,
+    audits.revised_quarter_values,
 ])
 def test_sheets_are_shuffled_as_wide_rows_only(spark, data_root, build):
     shuffles = [line for line in _plan(build(spark, os.path.join(data_root, "odd"))).splitlines() if "Exchange hashpartitioning" in line]
