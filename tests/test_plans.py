@@ -8,6 +8,7 @@ import pytest
 
 from rentscope.plans import analytics, audits, ingest, marts, staging
 from rentscope.sources.raw import HousingSources
+from rentscope.sources.workbook_cells import wide_sheet_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 NON_EQUI_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -59,3 +60,11 @@ def test_questions_read_only_needed_columns(spark, data_root):
 def test_sheets_are_shuffled_as_wide_rows_only(spark, data_root, build):
     shuffles = [line for line in _plan(build(spark, os.path.join(data_root, "odd"))).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "quarter" in line]
+
+
+def test_cells_are_not_shuffled_to_find_their_column(spark):
+    # A made-up workbook: three header cells over one value.
+    cells = [("b.xlsx", "4 sub-rents", row, 19, text) for row, text in ((5, "Mar"), (6, " "), (7, "2021"), (9, "700"))]
+    rows = wide_sheet_rows(spark.createDataFrame(cells, "path string, sheet string, row_no int, col_no int, value string"))
+    assert [r for r in _plan(rows).splitlines() if "Exchange hashpartitioning" in r and "col_no" in r] == []
+    assert [(r["row_no"], r["mar_2021"], r["jun_2021"]) for r in rows.collect()] == [(9, 700, None)]
