@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -62,6 +63,12 @@ def test_sheets_are_shuffled_as_wide_rows_only(spark, data_root, build):
     assert shuffles and not [line for line in shuffles if "quarter" in line]
 
 
+def test_series_meet_before_their_quarters_are_unfolded(spark, data_root):
+    plan = _plan(marts.housing_fact_frame(HousingSources.load(spark, os.path.join(data_root, "odd"))))
+    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
+    assert grouped and not [keys for keys in grouped if "quarter" in keys]
+
+
 def test_cells_are_not_shuffled_to_find_their_column(spark):
     # A made-up workbook: three header cells over one value.
     cells = [("b.xlsx", "4 sub-rents", row, 19, text) for row, text in ((5, "Mar"), (6, " "), (7, "2021"), (9, "700"))]
