@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from rentscope.plans import incremental, refresh
 from rentscope.plans.ingest import OCCUPATION_FIELDS, IngestFailure
-from rentscope.storage import TableStore, list_files
+from rentscope.storage import TableStore, computed_once, list_files
 
 FACT = "quarter string, suburb string, rent bigint"
 STORED = [("q1", "a", 1)] * 3 + [("q1", None, None), ("q2", "b", 2), ("q2", "b", 2), ("q3", "c", None), ("q4", "d", 4)]
@@ -39,6 +40,23 @@ def test_restating_replaces_only_what_differs(spark, scratch):
         incremental.restate(spark.createDataFrame(build, FACT).withColumn("note", F.lit("")), scratch, "fact")
 
 
+def test_restating_counts_rows_of_differing_quarters_only(spark, scratch, monkeypatch):
+    scratch.overwrite(spark.createDataFrame(STORED, FACT), "fact", ["quarter"])
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return computed_once(df)
+
+    monkeypatch.setattr(incremental, "computed_once", noted)
+    # Only the place of the NULL differs in q3.
+    build = [("q3", None, 7) if row[0] == "q3" else row for row in STORED]
+    changed = incremental.restate(spark.createDataFrame(build, FACT), scratch, "fact")
+    assert {tuple(r) for r in changed.collect()} == {("q3", 1, 1)} and _rows(scratch.read("fact")) == sorted(map(repr, build))
+    whole_rows = [plan for plan in plans if re.search(r"Aggregate \[quarter#\d+, suburb#", plan)]
+    assert whole_rows and all("LeftSemi" in plan for plan in whole_rows)
+
+
 def test_a_stopped_restatement_loses_nothing(spark, scratch, monkeypatch):
     scratch.overwrite(spark.createDataFrame(STORED, FACT), "fact", ["quarter"])
     build = spark.createDataFrame([*STORED[:-1], ("q4", "d", 5)], FACT)
