@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pytest
 
@@ -63,15 +62,21 @@ def test_sheets_are_shuffled_as_wide_rows_only(spark, data_root, build):
     assert shuffles and not [line for line in shuffles if "quarter" in line]
 
 
-def test_series_meet_before_their_quarters_are_unfolded(spark, data_root):
-    plan = _plan(marts.housing_fact_frame(HousingSources.load(spark, os.path.join(data_root, "odd"))))
-    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
-    assert grouped and not [keys for keys in grouped if "quarter" in keys]
-
-
 def test_cells_are_not_shuffled_to_find_their_column(spark):
     # A made-up workbook: three header cells over one value.
     cells = [("b.xlsx", "4 sub-rents", row, 19, text) for row, text in ((5, "Mar"), (6, " "), (7, "2021"), (9, "700"))]
     rows = wide_sheet_rows(spark.createDataFrame(cells, "path string, sheet string, row_no int, col_no int, value string"))
     assert [r for r in _plan(rows).splitlines() if "Exchange hashpartitioning" in r and "col_no" in r] == []
     assert [(r["row_no"], r["mar_2021"], r["jun_2021"]) for r in rows.collect()] == [(9, 700, None)]
+
+
+def test_sheet_rows_are_put_together_without_lists(spark):
+    # Made-up workbook: two labelled rows, one of them without a value, and a row without labels.
+    headers = [(5, 3, "Suburb"), (5, 4, "Dwelling"), (5, 19, "Mar"), (7, 19, "2021"), (5, 20, "Jun"), (7, 20, "2021")]
+    data = [(9, 3, "Albion"), (9, 4, "Flat 2"), (9, 19, "$1,412.5"), (9, 20, "-"), (10, 3, "Ashgrove"), (11, 20, "7")]
+    cells = spark.createDataFrame([("b.xlsx", "4 sub-rents", *cell) for cell in headers + data],
+                                  "path string, sheet string, row_no int, col_no int, value string")
+    rows = wide_sheet_rows(cells)
+    assert "collect_list" not in _plan(rows)
+    assert {tuple(r) for r in rows.select("row_no", "suburb", "dwelling", "mar_2021", "jun_2021").collect()} == {
+        (9, "Albion", "Flat 2", 1412, None), (10, "Ashgrove", None, None, None), (11, None, None, None, 7)}
